@@ -5,9 +5,15 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from queuepulse.functions.columns import micros
+from queuepulse.operators import graph, timeseries
+from queuepulse.operators.features import FEATURE_COLUMNS
+from queuepulse.operators.stability import psi_report, unpivot_features
 from queuepulse.plans.common import snapshots
 from queuepulse.session import output_path
+from queuepulse.sources import tables
 
 FEATURE_SNAPSHOTS_SQL = (Path(__file__).with_name("feature_snapshots.sql")).read_text()
 
@@ -22,3 +28,72 @@ def build_feature_snapshots(spark: SparkSession, folder: str,
     path = output_path(spark, "feature_snapshots", out_dir)
     snapshots(spark, folder).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def build_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots plus lag, rolling, velocity and saturation features: the model training table."""
+    return timeseries.training_features(snapshots(spark, folder))
+
+
+def horizon_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Future WIP and future breach targets at one, two and four hours per snapshot."""
+    return timeseries.horizon_targets(snapshots(spark, folder))
+
+
+def snapshot_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows of the previous twelve complete snapshots per queue for sequence models."""
+    return timeseries.sequences(timeseries.training_features(snapshots(spark, folder)))
+
+
+def temporal_split(spark: SparkSession, folder: str, cuts=(0.70, 0.85)) -> DataFrame:
+    """train / calibration / test assignment by position in time within each queue."""
+    return timeseries.temporal_split(snapshots(spark, folder), cuts)
+
+
+def walk_forward_folds(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Expanding walk-forward folds over each queue's time-ordered snapshot rows."""
+    return timeseries.walk_forward_folds(snapshots(spark, folder), k)
+
+
+def label_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Breach-label profile per queue and overall, with the training class weight."""
+    return timeseries.label_profile(snapshots(spark, folder))
+
+
+def training_rows(spark: SparkSession, folder: str, queues: list[str] | None = None,
+                  min_rows: int = 200) -> DataFrame:
+    """Labelled snapshot rows of the chosen queues that have enough rows to train on."""
+    return timeseries.training_rows(snapshots(spark, folder), queues, min_rows)
+
+
+def feature_drift_psi(spark: SparkSession, folder: str) -> DataFrame:
+    """PSI of each snapshot feature per queue, earlier half of the span against the later half."""
+    snap = snapshots(spark, folder)
+    span = snap.agg(F.min(micros("snapshot_time")).alias("lo"),
+                    F.max(micros("snapshot_time")).alias("hi")).first()
+    if span["lo"] is None:
+        return spark.createDataFrame(
+            [], "queue_name string, feature string, psi double, out_of_range bigint, level string")
+    mid = (span["lo"] + span["hi"]) / 2.0
+    side = F.when(micros("snapshot_time") < F.lit(mid), "expected").otherwise("actual")
+    long = unpivot_features(snap.withColumn("side", side), ["queue_name", "side"],
+                            FEATURE_COLUMNS)
+    return psi_report(long, ["queue_name", "feature"])
+
+
+def _queue_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the queue dimension (a fixed, small table)."""
+    return [r[0] for r in tables.queues(spark, folder).select("queue_name").collect()]
+
+
+def top_dependencies(spark: SparkSession, folder: str, lag: int = 12, k: int = 3) -> DataFrame:
+    """For each queue, the queues whose WIP ``lag`` ticks later correlates most with its own."""
+    scores = graph.lagged_correlations(snapshots(spark, folder), _queue_names(spark, folder), lag)
+    return graph.top_k_edges(scores, k)
+
+
+def neighbour_features(spark: SparkSession, folder: str, lag: int = 12, k: int = 3) -> DataFrame:
+    """Attention-weighted features of dependent queues over one and two hops per snapshot."""
+    snap = snapshots(spark, folder).persist()
+    edges = graph.top_k_edges(graph.lagged_correlations(snap, _queue_names(spark, folder), lag), k)
+    return graph.neighbour_features(snap, edges)
