@@ -15,7 +15,7 @@ __all__ = [
     "micros", "from_micros", "floor_div", "ceil_div", "utc_hour", "utc_weekday",
     "utc_date", "utc_floor", "calendar_columns", "alert_level", "queue_status",
     "stress_value", "stress_level", "complexity_weight_tenths", "erfc",
-    "safe_div", "nan_to_null",
+    "safe_div", "nan_to_null", "round_to",
 ]
 
 MICROS_PER_SECOND = 1_000_000
@@ -130,3 +130,14 @@ def erfc(x) -> Column:
     for c in reversed(coef[:-1]):
         poly = F.lit(c) + t * poly
     return t * F.exp(-z * z + poly)
+
+
+def round_to(c, digits: int) -> Column:
+    """Round half away from zero at ``digits`` decimals of the scaled double.
+
+    The value is multiplied by ``10 ** digits``, rounded to a whole number and
+    divided back, so 0.5295 * 100 rounds to 53.0 at one decimal as it reads in
+    decimal, rather than by the exact binary value just below the midpoint.
+    """
+    scale = float(10 ** digits)
+    return F.round(_col(c) * F.lit(scale), 0) / F.lit(scale)
