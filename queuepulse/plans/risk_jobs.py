@@ -60,8 +60,7 @@ def risk_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def align_scenarios(spark: SparkSession, folder: str, baseline: str = risk.BASELINE) -> DataFrame:
     """Run rows restricted to the queues the baseline covers."""
     aligned = risk.align_scenarios(runs(spark, folder), baseline)
-    first = ["run_id", "scenario_name", "queue_name", "breach_rate"]
-    return aligned.select(*first, *[c for c in aligned.columns if c not in first])
+    return aligned.select("run_id", "scenario_name", "queue_name", "breach_rate")
 
 
 def score_plans(spark: SparkSession, folder: str) -> DataFrame:
