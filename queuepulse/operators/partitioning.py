@@ -30,3 +30,30 @@ def index_within(df: DataFrame, keys: list[str], tiebreak: list[str], buckets: i
     return (numbered.join(offsets, keys + ["_b"])
             .withColumn("idx", F.coalesce(F.col("_off"), F.lit(0)) + F.col("_r"))
             .drop("_h", "_b", "_r", "_off"))
+
+
+def previous_in_order(df: DataFrame, keys: list[str], order: list[str], values: list[str],
+                      bucket) -> DataFrame:
+    """Add ``prev_<v>``: each value of the previous row in ``order`` within ``keys`` (null on the first).
+
+    ``bucket`` must be non-decreasing in ``order`` (for example the hour of a
+    timestamp).  The lag is taken inside (keys, bucket) window partitions; the
+    first row of a bucket takes the last row of the key's previous non-empty
+    bucket, found from one row per bucket.  A hot key is thus sorted by as many
+    tasks as it has buckets.
+    """
+    b = df.withColumn("_bk", bucket)
+    inside = Window.partitionBy(*keys, "_bk").orderBy(*order)
+    b = b.withColumn("_pos", F.row_number().over(inside))
+    for v in values:
+        b = b.withColumn(f"_lag_{v}", F.lag(v).over(inside))
+    last = b.groupBy(*keys, "_bk").agg(
+        F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(c) for c in order]))
+        .alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_bk")
+    prev_bucket = last.select(*keys, "_bk", F.lag("_last").over(across).alias("_pb"))
+    out = b.join(prev_bucket, keys + ["_bk"], "left")
+    for v in values:
+        out = out.withColumn(f"prev_{v}", F.when(F.col("_pos") == 1, F.col("_pb")[v])
+                             .otherwise(F.col(f"_lag_{v}")))
+    return out.drop("_bk", "_pos", "_pb", *[f"_lag_{v}" for v in values])
