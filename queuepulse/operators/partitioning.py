@@ -57,3 +57,24 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], values:
         out = out.withColumn(f"prev_{v}", F.when(F.col("_pos") == 1, F.col("_pb")[v])
                              .otherwise(F.col(f"_lag_{v}")))
     return out.drop("_bk", "_pos", "_pb", *[f"_lag_{v}" for v in values])
+
+
+def position_in_order(df: DataFrame, keys: list[str], order: list[str], bucket) -> DataFrame:
+    """Add ``pos`` (0-based position in ``order`` within ``keys``) and ``n`` (rows of the key).
+
+    ``bucket`` must be non-decreasing in ``order``.  Rows are numbered inside
+    (keys, bucket) window partitions and shifted by the sizes of the key's
+    earlier buckets, so a hot key is numbered by many tasks.
+    """
+    b = df.withColumn("_bk", bucket)
+    sizes = b.groupBy(*keys, "_bk").agg(F.count(F.lit(1)).alias("_c"))
+    kw = Window.partitionBy(*keys)
+    offsets = sizes.select(
+        *keys, "_bk",
+        F.coalesce(F.sum("_c").over(kw.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+        F.sum("_c").over(kw).alias("n"))
+    inside = Window.partitionBy(*keys, "_bk").orderBy(*order)
+    numbered = b.withColumn("_r", F.row_number().over(inside) - 1)
+    return (numbered.join(offsets, keys + ["_bk"])
+            .withColumn("pos", F.col("_off") + F.col("_r")).drop("_bk", "_r", "_off"))
