@@ -12,7 +12,9 @@ from queuepulse.operators import graph, timeseries
 from queuepulse.operators.features import FEATURE_COLUMNS
 from queuepulse.operators.stability import psi_report, unpivot_features
 from queuepulse.plans.common import snapshots
-from queuepulse.session import output_path
+from queuepulse.operators.publish import snapshot_messages
+from queuepulse.operators.store import upsert_snapshots
+from queuepulse.session import fresh_path, output_path
 from queuepulse.sources import tables
 
 FEATURE_SNAPSHOTS_SQL = (Path(__file__).with_name("feature_snapshots.sql")).read_text()
@@ -97,3 +99,24 @@ def neighbour_features(spark: SparkSession, folder: str, lag: int = 12, k: int =
     snap = snapshots(spark, folder).persist()
     edges = graph.top_k_edges(graph.lagged_correlations(snap, _queue_names(spark, folder), lag), k)
     return graph.neighbour_features(snap, edges)
+
+
+def publish_snapshot_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Snapshots encoded as JSON messages keyed by queue, written to the message sink."""
+    messages = snapshot_messages(snapshots(spark, folder))
+    path = output_path(spark, "snapshot_messages", out_dir)
+    messages.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def upsert_snapshot_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store snapshots idempotently in two overlapping runs: the earlier half of the ticks, then all."""
+    root = root or fresh_path(spark, "snapshot-store")
+    snap = build_feature_snapshots(spark, folder, fresh_path(spark, "snapshots"))
+    queues = tables.queues(spark, folder)
+    span = snap.agg(F.min(micros("snapshot_time")).alias("lo"),
+                    F.max(micros("snapshot_time")).alias("hi")).first()
+    if span["lo"] is not None:
+        mid = span["lo"] + (span["hi"] - span["lo"]) // 2
+        upsert_snapshots(snap.where(micros("snapshot_time") <= F.lit(mid)), queues, root)
+    return upsert_snapshots(snap, queues, root)
