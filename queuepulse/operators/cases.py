@@ -189,50 +189,74 @@ def queue_timeline(cases: DataFrame, step_minutes: int = 1) -> DataFrame:
                          "cum_completed", "cum_breached", "arrivals", "completions", "breaches")
 
 
-RESTATED_SCHEMA = ("queue_name string, case_id string, start_us long, finish_us long, "
+RESTATED_SCHEMA = ("queue_name string, case_id string, change int, start_us long, finish_us long, "
                    "wait_hours double, late boolean")
 
 
-def _fcfs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """First come, first served over one queue period with ``agents`` servers, all free at start."""
-    pdf = pdf.sort_values(["a_us", "case_id"], kind="mergesort")
-    c = int(pdf["agents"].iloc[0]) if len(pdf) else 1
-    free = [float("-inf")] * max(c, 1)
-    heapq.heapify(free)
-    a = pdf["a_us"].to_numpy(dtype=np.float64)
-    svc = pdf["svc_us"].to_numpy(dtype=np.float64)
-    starts = np.empty(len(pdf))
-    finishes = np.empty(len(pdf))
-    for i in range(len(pdf)):
-        earliest = heapq.heappop(free)
-        st = a[i] if a[i] > earliest else earliest
-        fin = st + svc[i]
-        starts[i], finishes[i] = st, fin
-        heapq.heappush(free, fin)
-    dl = pdf["d_us"].to_numpy(dtype=np.float64)
-    late = np.where(np.isnan(dl), False, finishes > dl)
-    return pd.DataFrame({
-        "queue_name": pdf["queue_name"].to_numpy(), "case_id": pdf["case_id"].to_numpy(),
-        "start_us": np.round(starts).astype("int64"), "finish_us": np.round(finishes).astype("int64"),
-        "wait_hours": (starts - a) / MICROS_PER_HOUR, "late": late})
+def _fcfs_partitions(batches):
+    """First come, first served over sorted rows, one (queue, change, period) run after another.
 
-
-def restate_waits(cases: DataFrame, agents: DataFrame, period_hours: int = PERIOD_HOURS
-                  ) -> DataFrame:
-    """Replay recorded cases FCFS with ``agents`` (queue_name, agents) servers per queue.
-
-    The replay is sequential within one queue period, so it runs as a grouped
-    pandas function per (queue, period); periods start empty and are independent.
+    Rows arrive sorted by (queue, change, period, arrival, case); each run starts
+    with all of its agents free.  The free-time heap is carried across Arrow
+    batches, so a run may span batches.
+    """
+    key, free = None, []
+    for pdf in batches:
+        out = {"queue_name": [], "case_id": [], "change": [], "start_us": [], "finish_us": [],
+               "wait_hours": [], "late": []}
+        for q, cid, ch, per, agents, a, svc, dl in zip(
+                pdf["queue_name"], pdf["case_id"], pdf["change"], pdf["period"], pdf["agents"],
+                pdf["a_us"], pdf["svc_us"], pdf["d_us"]):
+            if (q, ch, per) != key:
+                key = (q, ch, per)
+                free = [float("-inf")] * max(int(agents), 1)
+                heapq.heapify(free)
+            earliest = heapq.heappop(free)
+            st = a if a > earliest else earliest
+            fin = st + svc
+            heapq.heappush(free, fin)
+            out["queue_name"].append(q)
+            out["case_id"].append(cid)
+            out["change"].append(int(ch))
+            out["start_us"].append(int(round(st)))
+            out["finish_us"].append(int(round(fin)))
+            out["wait_hours"].append((st - a) / MICROS_PER_HOUR)
+            out["late"].append(bool(fin > dl) if not np.isnan(dl) else False)
+        yield pd.DataFrame(out)
+
+
+def replay(cases: DataFrame, staffing: DataFrame, period_hours: int = PERIOD_HOURS) -> DataFrame:
+    """FCFS replay of recorded cases per queue, staffing change and period.
+
+    ``staffing`` has ``queue_name, change, agents`` (several changes per queue
+    allowed).  Rows are hash-partitioned by (queue, change, period), so a hot
+    queue is spread over its periods, sorted within partitions, and replayed by
+    one pandas pass per partition.
     """
     p_us = period_hours * MICROS_PER_HOUR
-    staffed = small_side(agents.select("queue_name", F.col("agents").cast("int").alias("agents")))
+    staffed = small_side(staffing.select("queue_name", F.col("change").cast("int").alias("change"),
+                                         F.col("agents").cast("int").alias("agents")))
     rows = (cases.where(F.col("service_hours").isNotNull())
             .join(staffed, "queue_name")
-            .select("queue_name", "case_id", "agents",
+            .select("queue_name", "case_id", "change", "agents",
                     micros("arrival_time").alias("a_us"),
                     (F.col("service_hours") * F.lit(float(MICROS_PER_HOUR))).alias("svc_us"),
                     micros("sla_deadline").cast("double").alias("d_us"),
                     floor_div(micros("arrival_time"), p_us).alias("period")))
-    out = rows.groupBy("queue_name", "period").applyInPandas(_fcfs, RESTATED_SCHEMA)
+    n = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ordered = (rows.repartition(int(n), "queue_name", "change", "period")
+               .sortWithinPartitions("queue_name", "change", "period", "a_us", "case_id"))
+    return ordered.mapInPandas(_fcfs_partitions, RESTATED_SCHEMA)
+
+
+def restate_waits(cases: DataFrame, agents: DataFrame, period_hours: int = PERIOD_HOURS
+                  ) -> DataFrame:
+    """Replay recorded cases FCFS with ``agents`` (queue_name, agents) servers per queue.
+
+    Periods of ``period_hours`` from UTC midnight start empty and are
+    independent; see :func:`replay`.
+    """
+    staffing = agents.select("queue_name", F.lit(0).alias("change"), "agents")
+    out = replay(cases, staffing, period_hours)
     return out.select("queue_name", "case_id", from_micros("start_us").alias("start_time"),
                       from_micros("finish_us").alias("finish_time"), "wait_hours", "late")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from queuepulse.functions.columns import MICROS_PER_MINUTE, micros, utc_date
 from queuepulse.operators import cases as case_ops
 from queuepulse.operators import scenarios as scen
+from queuepulse.operators import staffing
 from queuepulse.operators.events import EVENT_COLUMNS, unique_events
 from queuepulse.plans.common import history_events
 from queuepulse.session import output_path
@@ -92,3 +93,14 @@ def archive_event_log(spark: SparkSession, folder: str, out_dir: str | None = No
     (unique.select(*cols, utc_date("event_time").alias("event_date"))
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
     return spark.read.parquet(path).select(*cols, "event_date")
+
+
+def best_staffing_plan(spark: SparkSession, folder: str, budget: int = 3) -> DataFrame:
+    """Best staffing plan per pool of queues from replays of recorded cases under each change."""
+    queues = tables.read_table(spark, folder, "work_queues")
+    cases = case_ops.case_lifecycle(history_events(spark, folder)).persist()
+    changes = staffing.allowed_changes(queues).persist()
+    kpis = staffing.move_kpis(cases, changes, queues).persist()
+    plans = staffing.pool_plans(changes, budget)
+    scored = staffing.score_pool_plans(plans, kpis, changes, queues)
+    return staffing.best_plans(scored)
