@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from queuepulse.functions.columns import MICROS_PER_HOUR, micros
 from queuepulse.operators import dashboard as dash
+from queuepulse.operators import narrative, policy, risk, timeseries
 from queuepulse.operators.evaluation import unique_predictions
+from queuepulse.plans.common import snapshots
 from queuepulse.session import output_path
 from queuepulse.sources import tables
 
@@ -254,3 +256,25 @@ st AS (
   FROM queue_states)
 SELECT * FROM (SELECT * FROM pr UNION ALL SELECT * FROM st) WHERE len(broken_rules) > 0
 """
+
+
+def policy_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Staffing decision scores per episode (recorded run), summarised per scenario."""
+    runs = risk.unique_runs(tables.scenario_runs(spark, folder))
+    return policy.policy_summary(policy.step_scores(runs))
+
+
+def advice_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Text recommendations for the risk report and the rule-based staffing advice."""
+    r = risk.unique_runs(tables.scenario_runs(spark, folder))
+    tail = risk.tail_risk(r, risk.rank_scenarios(r))
+    advice = dash.staffing_rule(dash.latest_states(_states(spark, folder)))
+    return narrative.risk_advice(tail).unionByName(narrative.staffing_advice(advice))
+
+
+def explain_text(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """A short explanation per logged prediction naming its strongest drivers in their units."""
+    preds = unique_predictions(tables.prediction_log(spark, folder)).withColumn(
+        "top", dash.top_entries(F.col("shap_values"), k))
+    values = timeseries.training_features(snapshots(spark, folder))
+    return narrative.explanation(preds, values, k)
