@@ -15,6 +15,8 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,3 +127,70 @@ def forecast_volume(sequences: DataFrame, targets: DataFrame, horizons=(1, 2, 4)
                                    .alias(f"forecast_{h}h")),
                        ["queue_name", "snapshot_time"])
     return out
+
+
+AUGMENT_SCHEMA = ("queue_name string, snapshot_time timestamp, view int, "
+                  "transforms array<string>, seq array<array<double>>")
+# Augmentation settings: noise deviation, scaling range, warp knots, crop share.
+JITTER_SD, SCALE_RANGE, WARP_KNOTS, CROP_SHARE = 0.05, (0.8, 1.2), 4, 0.9
+
+
+def _jitter(x, rng):
+    return x + rng.normal(0.0, JITTER_SD, x.shape)
+
+
+def _scale(x, rng):
+    return x * rng.uniform(*SCALE_RANGE)
+
+
+def _warp(x, rng):
+    n = x.shape[0]
+    t = np.arange(n, dtype=float)
+    knot_x = np.linspace(0, n - 1, WARP_KNOTS + 2)
+    knot_y = np.clip(knot_x + rng.uniform(-0.1 * n, 0.1 * n, len(knot_x)), 0, n - 1)
+    knot_y[0], knot_y[-1] = 0, n - 1
+    warped = np.clip(np.interp(t, knot_x, knot_y), 0, n - 1)
+    return np.stack([np.interp(t, warped, x[:, f]) for f in range(x.shape[1])], axis=1)
+
+
+def _crop(x, rng):
+    n = x.shape[0]
+    length = max(2, int(n * CROP_SHARE))
+    start = int(rng.integers(0, n - length + 1))
+    part = x[start:start + length]
+    grid = np.linspace(0, length - 1, n)
+    return np.stack([np.interp(grid, np.arange(length), part[:, f]) for f in range(x.shape[1])],
+                    axis=1)
+
+
+AUGMENTATIONS = [("jitter", _jitter), ("scale", _scale), ("time_warp", _warp), ("crop", _crop)]
+
+
+def augment_views(windows: DataFrame, width: int, seed: int = 42) -> DataFrame:
+    """Two randomly transformed views per window, each applying two distinct augmentations.
+
+    Randomness per window comes from a hash of the seed and the window's key,
+    so views do not depend on partitioning.
+    """
+    keyed = windows.select("queue_name", "snapshot_time", "x",
+                           F.xxhash64(F.lit(seed), "queue_name", "snapshot_time").alias("h"))
+
+    def run(batches):
+        for pdf in batches:
+            out = {"queue_name": [], "snapshot_time": [], "view": [], "transforms": [], "seq": []}
+            for q, t, x, h in zip(pdf["queue_name"], pdf["snapshot_time"], pdf["x"], pdf["h"]):
+                rng = np.random.default_rng(int(h) & 0xFFFFFFFFFFFF)
+                base = np.asarray(x, dtype=float).reshape(-1, width)
+                for view in (0, 1):
+                    chosen = rng.choice(len(AUGMENTATIONS), size=2, replace=False)
+                    v = base.copy()
+                    for i in chosen:
+                        v = AUGMENTATIONS[i][1](v, rng)
+                    out["queue_name"].append(q)
+                    out["snapshot_time"].append(t)
+                    out["view"].append(view)
+                    out["transforms"].append([AUGMENTATIONS[i][0] for i in chosen])
+                    out["seq"].append(v.tolist())
+            yield pd.DataFrame(out)
+
+    return keyed.mapInPandas(run, AUGMENT_SCHEMA)

@@ -37,3 +37,9 @@ def flag_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def embed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """A label-free 16-value vector per snapshot window for use as extra classifier input."""
     return sm.embeddings(_sequences(spark, folder))
+
+
+def augment_sequences(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Two randomly transformed views of each snapshot window for contrastive pre-training."""
+    windows = sm.flattened(_sequences(spark, folder))
+    return sm.augment_views(windows, len(timeseries.SEQUENCE_COLUMNS), seed)
