@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from queuepulse.operators import evaluation as ev
 from queuepulse.operators import timeseries
 from queuepulse.plans.common import snapshots
-from queuepulse.session import output_path
+from queuepulse.session import cut_lineage, output_path
 from queuepulse.sources import tables
 
 
@@ -17,9 +17,13 @@ def predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged predictions with their realised breach label at the predicted horizon."""
+    """Logged predictions with their realised breach label at the predicted horizon.
+
+    The labelled rows (one per usable prediction) are checkpointed, so metrics
+    that read them several times do not rebuild the snapshot grid each time.
+    """
     targets = timeseries.horizon_targets(snapshots(spark, folder))
-    return ev.label_predictions(predictions(spark, folder), targets)
+    return cut_lineage(ev.label_predictions(predictions(spark, folder), targets))
 
 
 def roc_auc_by_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +67,7 @@ def evaluate_prediction_log(spark: SparkSession, folder: str, out_dir: str | Non
 
 def realised_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Volume forecasts with the WIP realised at their target time."""
-    return ev.realised_wip(predictions(spark, folder), snapshots(spark, folder))
+    return cut_lineage(ev.realised_wip(predictions(spark, folder), snapshots(spark, folder)))
 
 
 def forecast_loss(spark: SparkSession, folder: str) -> DataFrame:
