@@ -44,7 +44,9 @@ def case_lifecycle(events: DataFrame) -> DataFrame:
         F.min(F.when(typ == "START", t)).alias("start_time"),
         F.min(F.when(typ == "COMPLETE", t)).alias("complete_time"),
         F.min(F.when(arrive, F.col("sla_deadline"))).alias("sla_deadline"),
-        F.min(F.when(arrive, F.struct(t.alias("t"), F.col("complexity").alias("c"))))
+        # Earliest arrival; at equal times a recorded complexity wins, then the smallest.
+        F.min(F.when(arrive, F.struct(t.alias("t"), F.col("complexity").isNull().alias("n"),
+                                      F.col("complexity").alias("c"))))
         .alias("first_arrival"),
         F.max(F.when(typ == "ESCALATE", True).otherwise(False)).alias("escalated"),
     )

@@ -104,3 +104,43 @@ def best_staffing_plan(spark: SparkSession, folder: str, budget: int = 3) -> Dat
     plans = staffing.pool_plans(changes, budget)
     scored = staffing.score_pool_plans(plans, kpis, changes, queues)
     return staffing.best_plans(scored)
+
+
+# Reference SQL (DuckDB dialect) stating what the case-level queries return.
+CLEAN_EVENTS_SQL = """
+raw AS (
+    SELECT event_id, trim(case_id) AS case_id, trim(queue_name) AS queue_name, event_type,
+           event_time, complexity, sla_deadline,
+           row_number() OVER (PARTITION BY event_id ORDER BY ingested_at, case_id NULLS FIRST,
+               queue_name NULLS FIRST, event_type NULLS FIRST, event_time NULLS FIRST,
+               complexity NULLS FIRST, sla_deadline NULLS FIRST) AS rn
+    FROM case_event_log),
+e AS (SELECT * FROM raw WHERE rn = 1 AND queue_name IN (SELECT queue_name FROM work_queues))
+"""
+
+CASE_LIFECYCLE_SQL = f"""
+WITH {CLEAN_EVENTS_SQL},
+c AS (
+    SELECT queue_name, case_id,
+           min(event_time) FILTER (WHERE event_type = 'ARRIVE') AS arrival_time,
+           min(event_time) FILTER (WHERE event_type = 'START') AS start_time,
+           min(event_time) FILTER (WHERE event_type = 'COMPLETE') AS complete_time,
+           min(sla_deadline) FILTER (WHERE event_type = 'ARRIVE') AS sla_deadline,
+           (min(struct_pack(t := event_time, n := complexity IS NULL, c := complexity))
+               FILTER (WHERE event_type = 'ARRIVE')).c AS complexity,
+           coalesce(bool_or(event_type = 'ESCALATE'), false) AS escalated
+    FROM e GROUP BY queue_name, case_id)
+SELECT queue_name, case_id, arrival_time, start_time, complete_time, sla_deadline, complexity,
+       (epoch_us(start_time) - epoch_us(arrival_time)) / 3600000000.0 AS wait_hours,
+       (epoch_us(complete_time) - epoch_us(start_time)) / 3600000000.0 AS service_hours,
+       complete_time > sla_deadline AS late, escalated
+FROM c WHERE arrival_time IS NOT NULL
+"""
+
+OPEN_CASES_SQL = f"""
+WITH {CLEAN_EVENTS_SQL},
+b AS (SELECT max(epoch_us(event_time)) AS hi FROM e),
+w AS (SELECT e.* FROM e, b WHERE epoch_us(event_time) BETWEEN hi - 3600000000 AND hi)
+SELECT queue_name, case_id FROM w GROUP BY queue_name, case_id
+HAVING bool_or(event_type = 'ARRIVE') AND NOT bool_or(event_type = 'COMPLETE')
+"""

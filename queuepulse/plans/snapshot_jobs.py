@@ -120,3 +120,72 @@ def upsert_snapshot_table(spark: SparkSession, folder: str, root: str | None = N
         mid = span["lo"] + (span["hi"] - span["lo"]) // 2
         upsert_snapshots(snap.where(micros("snapshot_time") <= F.lit(mid)), queues, root)
     return upsert_snapshots(snap, queues, root)
+
+
+# Reference SQL (DuckDB dialect) for the time-series layouts, over the snapshot statement.
+_SNAP = f"snap AS ({FEATURE_SNAPSHOTS_SQL})"
+
+HORIZON_TARGETS_SQL = f"""
+WITH {_SNAP}
+SELECT queue_name, snapshot_time,
+       lead(wip_count, 12) OVER w AS wip_target_1h,
+       lead(wip_count, 24) OVER w AS wip_target_2h,
+       lead(wip_count, 48) OVER w AS wip_target_4h,
+       CAST(CASE WHEN lead(snapshot_time, 12) OVER w IS NOT NULL THEN max(breach_label) OVER (
+           PARTITION BY queue_name ORDER BY snapshot_time ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING)
+           END AS INTEGER) AS breach_next_1h,
+       CAST(CASE WHEN lead(snapshot_time, 24) OVER w IS NOT NULL THEN max(breach_label) OVER (
+           PARTITION BY queue_name ORDER BY snapshot_time ROWS BETWEEN 1 FOLLOWING AND 24 FOLLOWING)
+           END AS INTEGER) AS breach_next_2h,
+       CAST(CASE WHEN lead(snapshot_time, 48) OVER w IS NOT NULL THEN max(breach_label) OVER (
+           PARTITION BY queue_name ORDER BY snapshot_time ROWS BETWEEN 1 FOLLOWING AND 48 FOLLOWING)
+           END AS INTEGER) AS breach_next_4h
+FROM snap WINDOW w AS (PARTITION BY queue_name ORDER BY snapshot_time)
+"""
+
+TEMPORAL_SPLIT_SQL = f"""
+WITH {_SNAP},
+n AS (
+    SELECT queue_name, snapshot_time,
+           row_number() OVER (PARTITION BY queue_name ORDER BY snapshot_time) - 1 AS pos,
+           count(*) OVER (PARTITION BY queue_name) AS n
+    FROM snap WHERE breach_label IS NOT NULL)
+SELECT queue_name, snapshot_time,
+       CASE WHEN pos < floor(n * 0.70) THEN 'train' WHEN pos < floor(n * 0.85) THEN 'calibration'
+            ELSE 'test' END AS split
+FROM n
+"""
+
+WALK_FORWARD_FOLDS_SQL = f"""
+WITH {_SNAP},
+n AS (
+    SELECT queue_name, snapshot_time,
+           row_number() OVER (PARTITION BY queue_name ORDER BY snapshot_time) - 1 AS r,
+           count(*) OVER (PARTITION BY queue_name) AS n
+    FROM snap),
+f AS (SELECT n.*, floor(n / 6) AS m, fold FROM n, range(0, 5) t(fold))
+SELECT queue_name, CAST(fold AS INTEGER) AS fold, snapshot_time,
+       CASE WHEN r < n - (5 - fold) * m THEN 'train' ELSE 'validate' END AS role
+FROM f WHERE m > 0 AND r < n - (5 - fold) * m + m
+"""
+
+LABEL_PROFILE_SQL = f"""
+WITH {_SNAP},
+l AS (SELECT * FROM snap WHERE breach_label IS NOT NULL),
+g AS (
+    SELECT queue_name, count(*) AS rows, count(DISTINCT queue_name) AS queues,
+           count(*) FILTER (WHERE breach_label = 1) AS positives FROM l GROUP BY queue_name
+    UNION ALL
+    SELECT 'ALL', count(*), count(DISTINCT queue_name), count(*) FILTER (WHERE breach_label = 1)
+    FROM l)
+SELECT queue_name, rows, queues, positives, positives / rows AS breach_rate,
+       CAST((rows - positives) / greatest(1, positives) AS DOUBLE) AS class_weight
+FROM g
+"""
+
+TRAINING_ROWS_SQL = f"""
+WITH {_SNAP},
+l AS (SELECT queue_name, snapshot_time, breach_label, count(*) OVER (PARTITION BY queue_name) AS n
+      FROM snap WHERE breach_label IS NOT NULL)
+SELECT queue_name, snapshot_time, breach_label FROM l WHERE n >= 200
+"""
