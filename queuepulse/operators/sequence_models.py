@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,18 @@ COMPONENTS = 16
 TRAIN_SHARE = 0.8
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition rows over the cluster's cores before a Python step.
+
+    The shuffle ahead of a per-queue window is small, so adaptive execution
+    may coalesce it into a few partitions; the Python work after it should not
+    inherit that.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism * 2,
+                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, *keys)
+
+
 def flattened(training: DataFrame, length: int = 12,
               columns: list[str] | None = None) -> DataFrame:
     """Windows of the previous ``length`` complete rows per queue as one flat array ``x``.
@@ -143,6 +155,14 @@ def _scale(x, rng):
     return x * rng.uniform(*SCALE_RANGE)
 
 
+def _interp_rows(t, xp, fp):
+    """Linear interpolation of every column of ``fp`` (rows at ``xp``) at times ``t``, clamped at the ends."""
+    idx = np.clip(np.searchsorted(xp, t, side="right") - 1, 0, len(xp) - 2)
+    x0, x1 = xp[idx], xp[idx + 1]
+    w = np.clip(np.where(x1 > x0, (t - x0) / np.where(x1 > x0, x1 - x0, 1.0), 0.0), 0.0, 1.0)
+    return fp[idx] * (1.0 - w)[:, None] + fp[idx + 1] * w[:, None]
+
+
 def _warp(x, rng):
     n = x.shape[0]
     t = np.arange(n, dtype=float)
@@ -150,17 +170,15 @@ def _warp(x, rng):
     knot_y = np.clip(knot_x + rng.uniform(-0.1 * n, 0.1 * n, len(knot_x)), 0, n - 1)
     knot_y[0], knot_y[-1] = 0, n - 1
     warped = np.clip(np.interp(t, knot_x, knot_y), 0, n - 1)
-    return np.stack([np.interp(t, warped, x[:, f]) for f in range(x.shape[1])], axis=1)
+    return _interp_rows(t, warped, x)
 
 
 def _crop(x, rng):
     n = x.shape[0]
     length = max(2, int(n * CROP_SHARE))
     start = int(rng.integers(0, n - length + 1))
-    part = x[start:start + length]
-    grid = np.linspace(0, length - 1, n)
-    return np.stack([np.interp(grid, np.arange(length), part[:, f]) for f in range(x.shape[1])],
-                    axis=1)
+    return _interp_rows(np.linspace(0, length - 1, n), np.arange(length, dtype=float),
+                        x[start:start + length])
 
 
 AUGMENTATIONS = [("jitter", _jitter), ("scale", _scale), ("time_warp", _warp), ("crop", _crop)]
@@ -170,27 +188,44 @@ def augment_views(windows: DataFrame, width: int, seed: int = 42) -> DataFrame:
     """Two randomly transformed views per window, each applying two distinct augmentations.
 
     Randomness per window comes from a hash of the seed and the window's key,
-    so views do not depend on partitioning.
+    so views do not depend on partitioning.  Batches move as Arrow data: the
+    flat windows are read without copying and the nested output arrays are
+    built from one flat buffer.
     """
     keyed = windows.select("queue_name", "snapshot_time", "x",
                            F.xxhash64(F.lit(seed), "queue_name", "snapshot_time").alias("h"))
+    keyed = spread(keyed, ["queue_name", "snapshot_time"])
+    names = [a[0] for a in AUGMENTATIONS]
 
     def run(batches):
-        for pdf in batches:
-            out = {"queue_name": [], "snapshot_time": [], "view": [], "transforms": [], "seq": []}
-            for q, t, x, h in zip(pdf["queue_name"], pdf["snapshot_time"], pdf["x"], pdf["h"]):
-                rng = np.random.default_rng(int(h) & 0xFFFFFFFFFFFF)
-                base = np.asarray(x, dtype=float).reshape(-1, width)
+        for batch in batches:
+            b = batch.num_rows
+            xs = batch.column("x")
+            flat = xs.values.to_numpy(zero_copy_only=False).reshape(b, -1, width) if b else \
+                np.zeros((0, 1, width))
+            steps = flat.shape[1]
+            hs = batch.column("h").to_numpy(zero_copy_only=False)
+            out = np.empty((b, 2, steps, width))
+            chosen_names = []
+            for r in range(b):
+                rng = np.random.default_rng(int(hs[r]) & 0xFFFFFFFFFFFF)
                 for view in (0, 1):
                     chosen = rng.choice(len(AUGMENTATIONS), size=2, replace=False)
-                    v = base.copy()
+                    v = flat[r]
                     for i in chosen:
                         v = AUGMENTATIONS[i][1](v, rng)
-                    out["queue_name"].append(q)
-                    out["snapshot_time"].append(t)
-                    out["view"].append(view)
-                    out["transforms"].append([AUGMENTATIONS[i][0] for i in chosen])
-                    out["seq"].append(v.tolist())
-            yield pd.DataFrame(out)
-
-    return keyed.mapInPandas(run, AUGMENT_SCHEMA)
+                    out[r, view] = v
+                    chosen_names.append([names[i] for i in chosen])
+            inner_offsets = pa.array(np.arange(0, b * 2 * steps + 1) * width, pa.int32())
+            inner = pa.ListArray.from_arrays(inner_offsets, pa.array(out.ravel()))
+            seq = pa.ListArray.from_arrays(pa.array(np.arange(0, b * 2 + 1) * steps, pa.int32()),
+                                           inner)
+            rows = np.repeat(np.arange(b), 2)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("queue_name").take(pa.array(rows)),
+                 batch.column("snapshot_time").take(pa.array(rows)),
+                 pa.array(np.tile([0, 1], b), pa.int32()),
+                 pa.array(chosen_names, pa.list_(pa.string())), seq],
+                names=["queue_name", "snapshot_time", "view", "transforms", "seq"])
+
+    return keyed.mapInArrow(run, AUGMENT_SCHEMA)
