@@ -43,14 +43,27 @@ def long_metrics(runs: DataFrame, metrics: list[str] | None = None) -> DataFrame
     return cast.unpivot(["scenario_name", "queue_name", "run_id"], metrics, "metric", "value")
 
 
-def risk_distribution(runs: DataFrame, digits: int = 6) -> DataFrame:
-    """n, mean, sample sd, percentiles, range and a normal 95% interval per scenario, queue, metric."""
+def percentiles(value, levels, exact: bool = True):
+    """Linear-interpolation percentiles (exact), or bounded-memory approximate ones."""
+    arr = F.array(*[F.lit(float(q)) for q in levels]) if isinstance(levels, (list, tuple)) \
+        else F.lit(float(levels))
+    if exact:
+        return F.percentile(value, arr)
+    return F.percentile_approx(value, arr, F.lit(100000))
+
+
+def risk_distribution(runs: DataFrame, digits: int = 6, exact: bool = True) -> DataFrame:
+    """n, mean, sample sd, percentiles, range and a normal 95% interval per scenario, queue, metric.
+
+    Exact percentiles keep each group's values in memory; ``exact=False``
+    switches to a bounded-memory approximation for very large groups.
+    """
     long = long_metrics(runs)
     stats = long.groupBy("scenario_name", "queue_name", "metric").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("sd"),
-        F.percentile("value", F.array(*[F.lit(p) for p in PERCENTILES])).alias("q"),
+        percentiles(F.col("value"), PERCENTILES, exact).alias("q"),
         F.min("value").alias("min"),
         F.max("value").alias("max"))
     half = F.lit(1.96) * F.col("sd") / F.sqrt(F.col("n").cast("double"))
@@ -125,10 +138,10 @@ def compare_to_baseline(runs: DataFrame, baseline: str = BASELINE, min_runs: int
                F.when(good, "BETTER").otherwise("WORSE")).otherwise("NEUTRAL"))
 
 
-def value_at_risk(runs: DataFrame, confidence: float = 0.95) -> DataFrame:
+def value_at_risk(runs: DataFrame, confidence: float = 0.95, exact: bool = True) -> DataFrame:
     """The ``confidence`` percentile of breach_rate per scenario and queue, 4 decimals."""
     return runs.groupBy("scenario_name", "queue_name").agg(
-        round_to(F.percentile("breach_rate", F.lit(confidence)), 4).alias("var"))
+        round_to(percentiles(F.col("breach_rate"), confidence, exact), 4).alias("var"))
 
 
 def median_breach(runs: DataFrame) -> DataFrame:
@@ -177,11 +190,12 @@ def tail_risk(runs: DataFrame, ranking: DataFrame, baseline: str = BASELINE,
         F.max_by("scenario", "rank").alias("worst_scenario"))
 
 
-def risk_table(runs: DataFrame) -> DataFrame:
+def risk_table(runs: DataFrame, exact: bool = True) -> DataFrame:
     """Breach-rate percentiles, median utilization (percent) and median throughput per scenario, queue."""
     stats = runs.groupBy("scenario_name", "queue_name").agg(
-        F.percentile("breach_rate", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("b"),
-        F.median("utilization").alias("u"), F.median("throughput_per_hour").alias("t"))
+        percentiles(F.col("breach_rate"), [0.1, 0.5, 0.9], exact).alias("b"),
+        percentiles(F.col("utilization"), 0.5, exact).alias("u"),
+        percentiles(F.col("throughput_per_hour"), 0.5, exact).alias("t"))
     return stats.select(
         "scenario_name", "queue_name",
         round_to(F.col("b")[0] * 100, 1).alias("breach_p10_pct"),
