@@ -13,13 +13,11 @@ from queuepulse.llm import decontaminate, jobs, simhash
 from queuepulse.session import fresh_path
 from queuepulse.sources.tables import read_table
 
-MAX_BAD_SCORE = 0.5
-
 
 def drop_bad(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects; it learns from those of ``docs`` with a label."""
     scored = jobs.score_documents(docs, docs, read_table(spark, folder, "labels"))
-    return scored.where(F.col("bad_score") <= MAX_BAD_SCORE).select(*docs.columns)
+    return scored.where(F.col("bad_score") <= jobs.MAX_BAD_SCORE).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

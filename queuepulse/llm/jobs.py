@@ -20,7 +20,8 @@ PAGE_RULES = [
     Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"),
 ]
 SHARDS = 16
-# Shares of the languages and, inside English, of the largest source, against 1 for every other node.
+MAX_BAD_SCORE = 0.4
+# Weights among siblings in the tree of length class, language and source; all others weigh 1.
 MIX_WEIGHTS = {("long", "en"): 4.0, ("short", "en"): 4.0, ("long",): 2.0}
 LONG_CHARS = 4_000
 MIX_SHARE = 0.7  # of the corpus' words
@@ -59,7 +60,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The rejection score and verdict of every document."""
     docs = read_table(spark, folder, "documents")
     return score_documents(docs, docs, read_table(spark, folder, "labels")).select(
-        "doc_id", "source", "lang", "bad_score", (F.col("bad_score") <= 0.5).alias("keep"))
+        "doc_id", "source", "lang", "bad_score", (F.col("bad_score") <= MAX_BAD_SCORE).alias("keep"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,8 @@ class QualityModel:
         if rows and 0 < bad < rows:
             self.base = bad / rows
             self.classifier = LogisticRegression(
-                featuresCol=_FEATURES, labelCol="bad", regParam=1e-3, maxIter=40, standardization=False,
+                featuresCol=_FEATURES, labelCol="bad", standardization=False, maxIter=80,
+                regParam=1e-4, elasticNetParam=0.5,  # few terms matter: the rest get no weight
                 probabilityCol="_probability", predictionCol="_prediction", rawPredictionCol="_raw").fit(sample)
 
     @staticmethod
