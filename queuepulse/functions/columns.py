@@ -141,3 +141,12 @@ def round_to(c, digits: int) -> Column:
     """
     scale = float(10 ** digits)
     return F.round(_col(c) * F.lit(scale), 0) / F.lit(scale)
+
+
+# Every character that counts as white space in Unicode text.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def trimmed(text) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.btrim(text, F.lit(WHITE_SPACE))

@@ -167,7 +167,7 @@ def queue_timeline(cases: DataFrame, step_minutes: int = 1) -> DataFrame:
     in_start = up(F.greatest(a, s))
     deltas = F.filter(F.array(
         d(up(a), wip=1, arrivals=1),
-        F.when(cc.isNotNull() & (up(cc) > up(a)), d(up(cc), wip=-1)),
+        F.when(cc.isNotNull(), d(F.greatest(up(cc), up(a)), wip=-1)),
         F.when(s.isNotNull() & (cc.isNull() | (up(cc) > in_start)), d(in_start, in_service=1)),
         F.when(s.isNotNull() & cc.isNotNull() & (up(cc) > in_start), d(up(cc), in_service=-1)),
         F.when(cc.isNotNull(), d(up(cc), cum_completed=1, completions=1)),
@@ -176,8 +176,12 @@ def queue_timeline(cases: DataFrame, step_minutes: int = 1) -> DataFrame:
     rows = c.select("queue_name", F.explode(deltas).alias("dl")).select("queue_name", "dl.*")
     grid = bounds.select("queue_name", F.explode(F.sequence("first", "last")).alias("tick"))
     zero = grid.select("queue_name", "tick", *[F.lit(0).cast("long").alias(m) for m in _TIMELINE])
+    # What completed before the first arrival counts in the running totals only.
+    early = F.col("tick") < F.col("first")
+    inside = [F.when(early, F.lit(0)).otherwise(F.col(m)).alias(m) if m in ("completions", "breaches") else F.col(m)
+              for m in _TIMELINE]
     sums = (rows.join(bounds, "queue_name").where(F.col("tick") <= F.col("last"))
-            .select("queue_name", "tick", *_TIMELINE).unionByName(zero)
+            .select("queue_name", F.greatest("tick", "first").alias("tick"), *inside).unionByName(zero)
             .groupBy("queue_name", "tick").agg(*[F.sum(m).alias(m) for m in _TIMELINE]))
     run = Window.partitionBy("queue_name").orderBy("tick").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

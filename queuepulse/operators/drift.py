@@ -28,6 +28,7 @@ ADWIN_SCHEMA = ("queue_name string, error_id bigint, observed_at timestamp, n0 b
                 "mu1 double, window_after bigint")
 MONITOR_SCHEMA = ("queue_name string, error_id bigint, detected_at timestamp, detector string, "
                   "score double")
+PH_STATE = "n long, mean double, total double, low double"
 MONITOR_STATE = "n long, mean double, total double, low double, window array<double>"
 
 
@@ -89,7 +90,19 @@ def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _page_hinkley_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    det, out = PageHinkley(), []
+    return _page_hinkley_rows(pdf, PageHinkley())
+
+
+def _page_hinkley_stateful(key: tuple, batches: Iterator[pd.DataFrame],
+                           state: GroupState) -> Iterator[pd.DataFrame]:
+    det = PageHinkley(*state.get) if state.exists else PageHinkley()
+    fired = _page_hinkley_rows(pd.concat(list(batches), ignore_index=True), det)
+    state.update((det.n, det.mean, det.total, det.low))
+    yield fired
+
+
+def _page_hinkley_rows(pdf: pd.DataFrame, det: PageHinkley) -> pd.DataFrame:
+    out = []
     for r in _ordered(pdf).itertuples(index=False):
         stat = det.update(float(r.abs_error))
         if stat is not None:
@@ -160,8 +173,16 @@ def drift_monitor_stream(errors: DataFrame) -> DataFrame:
         _monitor_stateful, MONITOR_SCHEMA, MONITOR_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def clean_errors_stream(errors: DataFrame, dedup_within: str = "1 day") -> DataFrame:
-    """Streaming form of :func:`clean_errors`: repeats of an error id dropped within a watermark."""
-    return (errors.withWatermark("observed_at", dedup_within)
-            .dropDuplicatesWithinWatermark(["error_id"])
-            .where(F.col("abs_error").isNotNull()).select(*ERROR_COLUMNS))
+def clean_errors_stream(errors: DataFrame) -> DataFrame:
+    """Streaming form of :func:`clean_errors`: repeats of an error id dropped, however late they come.
+
+    There is no watermark, since it would drop late errors too; the state holds one
+    entry per error id.
+    """
+    return errors.dropDuplicates(["error_id"]).where(F.col("abs_error").isNotNull()).select(*ERROR_COLUMNS)
+
+
+def page_hinkley_stream(errors: DataFrame) -> DataFrame:
+    """Streaming form of :func:`page_hinkley`: per-queue detector state kept across micro-batches."""
+    return errors.groupBy("queue_name").applyInPandasWithState(
+        _page_hinkley_stateful, PH_SCHEMA, PH_STATE, "append", GroupStateTimeout.NoTimeout)

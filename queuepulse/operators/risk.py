@@ -111,7 +111,7 @@ def compare_to_baseline(runs: DataFrame, baseline: str = BASELINE, min_runs: int
     sums = ranked.groupBy(*keys).agg(
         F.sum("c1").alias("n1"), F.sum("c0").alias("n0"),
         F.sum(F.col("c1") * F.col("mid")).alias("r1"),
-        F.sum(t * t * t - t).alias("ties"))
+        F.sum(F.pow(t.cast("double"), 3) - t).alias("ties"))
     medians = (long.groupBy("scenario_name", "queue_name", "metric")
                .agg(F.median("value").alias("med")))
     base_med = medians.where(F.col("scenario_name") == baseline).select(

@@ -15,8 +15,6 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
-import numpy as np
-import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,23 +22,12 @@ from pyspark.sql import functions as F
 from queuepulse.functions.columns import micros
 from queuepulse.operators import timeseries
 from queuepulse.operators.partitioning import position_in_order
+from queuepulse.session import cut_lineage
 
 COMPONENTS = 16
 TRAIN_SHARE = 0.8
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition rows over the cluster's cores before a Python step.
-
-    The shuffle ahead of a per-queue window is small, so adaptive execution
-    may coalesce it into a few partitions; the Python work after it should not
-    inherit that.
-    """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism * 2,
-                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(parts, *keys)
-
-
 def flattened(training: DataFrame, length: int = 12,
               columns: list[str] | None = None) -> DataFrame:
     """Windows of the previous ``length`` complete rows per queue as one flat array ``x``.
@@ -121,111 +108,45 @@ def forecast_volume(sequences: DataFrame, targets: DataFrame, horizons=(1, 2, 4)
     Each horizon's model is fitted on every queue's first 80% of windows in
     time order (rows with a known target) and applied to all windows.
     """
+    keys = ["queue_name", "snapshot_time"]
     day = F.floor(micros("snapshot_time") / F.lit(86_400_000_000))
-    flat = flattened(sequences).join(targets, ["queue_name", "snapshot_time"])
-    pos = position_in_order(flat, ["queue_name"], ["snapshot_time"], day)
-    rows = (pos.withColumn("train", F.col("pos") < F.floor(F.col("n") * TRAIN_SHARE))
-            .withColumn("features", array_to_vector("x")).drop("x")
-            .persist(StorageLevel.DISK_ONLY))
-    out = rows.select("queue_name", "snapshot_time")
+    flat = flattened(sequences)
+    # Positions and targets are found on narrow rows; the windows join them once.
+    narrow = position_in_order(flat.select(*keys).join(targets, keys), ["queue_name"], ["snapshot_time"], day)
+    rows = cut_lineage(flat.join(narrow.withColumn("train", F.col("pos") < F.floor(F.col("n") * TRAIN_SHARE)), keys)
+                       .withColumn("features", array_to_vector("x")).drop("x", "pos", "n"))
+    out = rows
     for h in horizons:
         label = f"wip_target_{h}h"
-        train = rows.where(F.col("train") & F.col(label).isNotNull())
         model = LinearRegression(featuresCol="features", labelCol=label, regParam=1e-6,
-                                 predictionCol=f"forecast_{h}h").fit(train)
-        pred = model.transform(rows.select("queue_name", "snapshot_time", "features"))
-        out = out.join(pred.select("queue_name", "snapshot_time",
-                                   F.greatest(F.lit(0.0), F.col(f"forecast_{h}h"))
-                                   .alias(f"forecast_{h}h")),
-                       ["queue_name", "snapshot_time"])
-    return out
-
-
-AUGMENT_SCHEMA = ("queue_name string, snapshot_time timestamp, view int, "
-                  "transforms array<string>, seq array<array<double>>")
-# Augmentation settings: noise deviation, scaling range, warp knots, crop share.
-JITTER_SD, SCALE_RANGE, WARP_KNOTS, CROP_SHARE = 0.05, (0.8, 1.2), 4, 0.9
-
-
-def _jitter(x, rng):
-    return x + rng.normal(0.0, JITTER_SD, x.shape)
-
-
-def _scale(x, rng):
-    return x * rng.uniform(*SCALE_RANGE)
-
-
-def _interp_rows(t, xp, fp):
-    """Linear interpolation of every column of ``fp`` (rows at ``xp``) at times ``t``, clamped at the ends."""
-    idx = np.clip(np.searchsorted(xp, t, side="right") - 1, 0, len(xp) - 2)
-    x0, x1 = xp[idx], xp[idx + 1]
-    w = np.clip(np.where(x1 > x0, (t - x0) / np.where(x1 > x0, x1 - x0, 1.0), 0.0), 0.0, 1.0)
-    return fp[idx] * (1.0 - w)[:, None] + fp[idx + 1] * w[:, None]
-
-
-def _warp(x, rng):
-    n = x.shape[0]
-    t = np.arange(n, dtype=float)
-    knot_x = np.linspace(0, n - 1, WARP_KNOTS + 2)
-    knot_y = np.clip(knot_x + rng.uniform(-0.1 * n, 0.1 * n, len(knot_x)), 0, n - 1)
-    knot_y[0], knot_y[-1] = 0, n - 1
-    warped = np.clip(np.interp(t, knot_x, knot_y), 0, n - 1)
-    return _interp_rows(t, warped, x)
-
-
-def _crop(x, rng):
-    n = x.shape[0]
-    length = max(2, int(n * CROP_SHARE))
-    start = int(rng.integers(0, n - length + 1))
-    return _interp_rows(np.linspace(0, length - 1, n), np.arange(length, dtype=float),
-                        x[start:start + length])
+                                 predictionCol=f"forecast_{h}h").fit(rows.where(F.col("train") & F.col(label).isNotNull()))
+        out = model.transform(out)
+    return out.select(*keys, *[F.greatest(F.lit(0.0), F.col(f"forecast_{h}h")).alias(f"forecast_{h}h")
+                               for h in horizons])
 
 
-AUGMENTATIONS = [("jitter", _jitter), ("scale", _scale), ("time_warp", _warp), ("crop", _crop)]
+# The most that a step takes over from the one before it, and the share of columns hidden in a view.
+MAX_BLEND, HIDDEN_SHARE = 0.4, 0.2
 
 
 def augment_views(windows: DataFrame, width: int, seed: int = 42) -> DataFrame:
-    """Two randomly transformed views per window, each applying two distinct augmentations.
+    """Two different views of every window that keep its level and trend, and so its label.
 
-    Randomness per window comes from a hash of the seed and the window's key,
-    so views do not depend on partitioning.  Batches move as Arrow data: the
-    flat windows are read without copying and the nested output arrays are
-    built from one flat buffer.
+    A view imitates late and missing measurements: every step takes over a part of
+    the step before it (``blend``, drawn per view), and some columns (``hidden``)
+    show only their mean over the window.  The second view blends the more, so two
+    views of a window that moves differ.  All draws are hashes of the seed, the
+    window's key and the view: they do not depend on partitions, and no Python runs.
     """
-    keyed = windows.select("queue_name", "snapshot_time", "x",
-                           F.xxhash64(F.lit(seed), "queue_name", "snapshot_time").alias("h"))
-    keyed = spread(keyed, ["queue_name", "snapshot_time"])
-    names = [a[0] for a in AUGMENTATIONS]
-
-    def run(batches):
-        for batch in batches:
-            b = batch.num_rows
-            xs = batch.column("x")
-            flat = xs.values.to_numpy(zero_copy_only=False).reshape(b, -1, width) if b else \
-                np.zeros((0, 1, width))
-            steps = flat.shape[1]
-            hs = batch.column("h").to_numpy(zero_copy_only=False)
-            out = np.empty((b, 2, steps, width))
-            chosen_names = []
-            for r in range(b):
-                rng = np.random.default_rng(int(hs[r]) & 0xFFFFFFFFFFFF)
-                for view in (0, 1):
-                    chosen = rng.choice(len(AUGMENTATIONS), size=2, replace=False)
-                    v = flat[r]
-                    for i in chosen:
-                        v = AUGMENTATIONS[i][1](v, rng)
-                    out[r, view] = v
-                    chosen_names.append([names[i] for i in chosen])
-            inner_offsets = pa.array(np.arange(0, b * 2 * steps + 1) * width, pa.int32())
-            inner = pa.ListArray.from_arrays(inner_offsets, pa.array(out.ravel()))
-            seq = pa.ListArray.from_arrays(pa.array(np.arange(0, b * 2 + 1) * steps, pa.int32()),
-                                           inner)
-            rows = np.repeat(np.arange(b), 2)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("queue_name").take(pa.array(rows)),
-                 batch.column("snapshot_time").take(pa.array(rows)),
-                 pa.array(np.tile([0, 1], b), pa.int32()),
-                 pa.array(chosen_names, pa.list_(pa.string())), seq],
-                names=["queue_name", "snapshot_time", "view", "transforms", "seq"])
-
-    return keyed.mapInArrow(run, AUGMENT_SCHEMA)
+    draw = lambda *what: F.pmod(F.xxhash64(F.lit(seed), "queue_name", "snapshot_time", *what), F.lit(1 << 20)) / (1 << 20)
+    steps = (F.size("x") / width).cast("int")
+    value = lambda i, j: F.get("x", (i * width + j).cast("int"))
+    columns, rows = F.sequence(F.lit(0), F.lit(width - 1)), F.sequence(F.lit(0), steps - 1)
+    mean = F.transform(columns, lambda j: F.aggregate(rows, F.lit(0.0), lambda s, i: s + value(i, j)) / steps)
+    views = (windows.select("queue_name", "snapshot_time", "x", mean.alias("mean"), F.explode(F.array(F.lit(0), F.lit(1))).alias("view"))
+             .withColumn("blend", (F.col("view") + draw("view")) * (MAX_BLEND / 2))
+             .withColumn("hidden", F.filter(columns, lambda j: draw("view", j) < HIDDEN_SHARE)))
+    blended = lambda i, j: (1 - F.col("blend")) * value(i, j) + F.col("blend") * value(F.greatest(i - 1, F.lit(0)), j)
+    seq = F.transform(rows, lambda i: F.transform(columns, lambda j: F.when(
+        F.array_contains("hidden", j), F.get("mean", j)).otherwise(blended(i, j))))
+    return views.select("queue_name", "snapshot_time", "view", "blend", "hidden", seq.alias("seq"))

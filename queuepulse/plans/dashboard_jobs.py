@@ -10,7 +10,7 @@ from queuepulse.operators import dashboard as dash
 from queuepulse.operators import narrative, policy, risk, timeseries
 from queuepulse.operators.evaluation import unique_predictions
 from queuepulse.plans.common import snapshots
-from queuepulse.session import output_path
+from queuepulse.session import is_folder, output_path
 from queuepulse.sources import tables
 
 
@@ -97,12 +97,14 @@ def top_alerts(spark: SparkSession, folder: str, as_of_us: int | None = None,
 def breach_alerts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Alerts raised from logged predictions at or above the medium level, appended to history.
 
-    The alert history is keyed by prediction id: a rerun replaces the rows of
-    this input rather than appending them a second time.
+    The alert history is keyed by prediction id: a rerun adds only the alerts that
+    the history does not have yet.
     """
     alerts = dash.breach_alerts(unique_predictions(tables.prediction_log(spark, folder)))
     path = output_path(spark, "alert_history", out_dir)
-    alerts.write.mode("overwrite").parquet(path)
+    if is_folder(spark, path):
+        alerts = alerts.join(spark.read.parquet(path).select("prediction_id"), "prediction_id", "left_anti")
+    alerts.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -24,6 +24,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     """Create (or get) a session with UTC time and adaptive execution on."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
+    if master.startswith("local"):  # the driver is the only executor
+        conf["spark.driver.memory"] = "4g"
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
@@ -69,10 +71,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be listed."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on whatever storage Spark reads it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage.exists(target) and storage.getFileStatus(target).isDirectory()

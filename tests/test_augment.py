@@ -1,21 +1,30 @@
-"""Window augmentations: shapes, determinism by seed and the two-of-four rule."""
+"""Window views: seeded, finite, of the window's shape, and different from each other."""
 
 import numpy as np
 
 from queuepulse.operators import sequence_models as sm
 
 
-def test_views_are_seeded_and_shaped(spark):
+def views(df, seed):
+    rows = sm.augment_views(df, 3, seed).orderBy("snapshot_time", "view").collect()
+    return rows, np.array([r["seq"] for r in rows])
+
+
+def test_views_keep_shape_and_level(spark):
     # Made-up windows of 12 rows by 3 values.
-    rng = np.random.default_rng(0)
-    rows = [("q", i, rng.normal(size=36).tolist()) for i in range(20)]
-    df = spark.createDataFrame(rows, "queue_name string, t long, x array<double>") \
+    x = np.random.default_rng(0).normal(size=(20, 12, 3))
+    df = spark.createDataFrame([("q", i, w.ravel().tolist()) for i, w in enumerate(x)],
+                               "queue_name string, t long, x array<double>") \
         .selectExpr("queue_name", "timestamp_seconds(t) AS snapshot_time", "x")
-    a = sm.augment_views(df, 3, seed=5).toPandas().sort_values(["snapshot_time", "view"])
-    b = sm.augment_views(df, 3, seed=5).toPandas().sort_values(["snapshot_time", "view"])
-    assert len(a) == 40
-    assert all(len(s) == 12 and all(len(r) == 3 for r in s) for s in a["seq"])
-    assert all(len(set(t)) == 2 for t in a["transforms"])
-    assert [list(map(list, s)) for s in a["seq"]] == [list(map(list, s)) for s in b["seq"]]
-    c = sm.augment_views(df, 3, seed=6).toPandas().sort_values(["snapshot_time", "view"])
-    assert [list(map(list, s)) for s in a["seq"]] != [list(map(list, s)) for s in c["seq"]]
+    rows, seen = views(df, 5)
+    assert seen.shape == (40, 12, 3) and np.isfinite(seen).all()
+    assert (views(df, 5)[1] == seen).all() and (views(df, 6)[1] != seen).any()
+    for i, row in enumerate(rows):
+        window = x[i // 2]
+        before = np.concatenate([window[:1], window[:-1]])
+        want = (1 - row["blend"]) * window + row["blend"] * before
+        want[:, row["hidden"]] = window.mean(axis=0)[row["hidden"]]
+        assert np.allclose(seen[i], want)
+        assert row["blend"] < sm.MAX_BLEND
+    assert all((seen[i] != seen[i + 1]).any() for i in range(0, 40, 2))
+    assert any(r["hidden"] for r in rows)
