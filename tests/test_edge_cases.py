@@ -98,6 +98,7 @@ def test_upsert_rewrites_only_its_dates(spark, tmp_path):
     rows = lambda days, wip: spark.createDataFrame(
         [("q", T0 + timedelta(days=d), wip, 0) for d in days], "queue_name string, snapshot_time timestamp, wip int, breach_label int")
     root = f"{tmp_path}/store"
+    (tmp_path / "store").mkdir()
     store.upsert_snapshots(rows(range(5), 1), queues, root)
     old = {p.name for p in (tmp_path / "store" / "snapshot_date=2024-01-01").iterdir()}
     merged = store.upsert_snapshots(rows(range(3, 8), 2), queues, root)
