@@ -14,8 +14,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,24 +35,25 @@ _PAYLOAD = np.uint64((1 << 60) - 1)
 _KEPT_PIECES, _KEPT_IDS = 500_000, 4_000_000
 # A space that a word follows always opens a new piece, so the ids before and after it are independent.
 _OPENING_SPACE, _OTHER_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?:\s|\Z)")
+# Letters, the marks after them and a line break are a piece each for the tokenizer; an apostrophe may belong to either.
+_WORDS_AND_MARKS = re.compile(r"(L+)(M*)(?:(\n)(L+)(M*))?".replace("L", "[A-Za-zÀ-ÖØ-öø-ÿ]").replace("M", r"[!-&(-/:-@\[-`{-~]"))
 
 
 def _reach(ids: np.ndarray, room: np.ndarray) -> np.ndarray:
     """For every position, how many ids from there on one word can hold (at most ``room``)."""
-    width = np.frexp(ids.astype(np.float64))[1].astype(np.int8)
-    best = np.ones(len(ids), np.int8)
-    live, widest, seen = np.arange(len(ids)), width, 1
+    n, best = len(ids), np.ones(len(ids), np.int8)
+    widest = np.frexp(ids.astype(np.float64))[1].astype(np.int8)  # of the ids that a word would hold
+    width = widest.copy()
+    room = np.minimum(room, COUNTS.max()).astype(np.int8)
+    seen = 1
     for count in COUNTS[2:15].tolist():
-        fits = room[live] >= count
-        live, widest = live[fits], widest[fits]
-        for ahead in range(seen, count):
-            widest = np.maximum(widest, width[live + ahead])
+        for ahead in range(seen, min(count, n)):
+            np.maximum(widest[:n - ahead], width[ahead:], out=widest[:n - ahead])
         seen = count
-        fits = widest <= 60 // count
-        live, widest = live[fits], widest[fits]
-        if not len(live):
+        fits = (widest <= 60 // count) & (room >= count)
+        if not fits.any():
             break
-        best[live] = count
+        best[fits] = count
     return best
 
 
@@ -102,37 +104,67 @@ class _Pieces(dict):
         return number
 
 
+class _ModelIds(dict):
+    """Ids of single pieces as 32-bit integers in bytes, each looked up in a byte-level vocabulary once."""
+
+    def __init__(self, tokenizer):
+        super().__init__({"": b"", None: b""})
+        self.model = tokenizer.model
+        spell = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {code: spell(chr(code))[0][0] for code in (10, 32, *range(0xC0, 0x100))}
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece.translate(self.spelling)
+        self[piece] = ids = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        return ids
+
+
 class TextEncoder:
-    """Ids of whole texts; pieces that recur are tokenized once."""
+    """Ids of whole texts; pieces that recur are tokenized once.
+
+    Texts are cut where a byte-level tokenizer cuts them anyway; any other
+    tokenizer gets them whole.
+    """
 
     def __init__(self, tokenizer_file: str, end_id: int = END_ID):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        cuts = self.tokenizer.pre_tokenizer
+        self.byte_level = (self.tokenizer.normalizer is None and isinstance(cuts, pre_tokenizers.ByteLevel)
+                           and cuts.use_regex and not cuts.add_prefix_space)
         self.end_id = end_id
         self._forget()
 
     def _forget(self) -> None:
         self.pieces = _Pieces({None: 0})  # None ends a document
+        self.words = _ModelIds(self.tokenizer) if self.byte_level else None
         self.ids, self.sizes = np.array([self.end_id], np.uint32), np.array([1])
 
     def _learn(self) -> None:
-        new = list(islice(self.pieces, len(self.sizes), None))
-        # The first piece of a text is marked; all others follow a space.
-        found = self.tokenizer.encode_batch_fast([p[1:] if p[:1] == "\0" else " " + p for p in new],
-                                                 add_special_tokens=False)
-        ids = [f.ids for f in found]
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        ids, others, words = [], {}, self.words
+        for piece in islice(self.pieces, len(self.sizes), None):
+            known = _WORDS_AND_MARKS.fullmatch(piece) if self.byte_level else None
+            if known:
+                word, marks, line, next_word, next_marks = known.groups()
+                found = words[" " + word] + words[marks]
+                ids.append(found + words[line] + words[next_word] + words[next_marks] if line else found)
+            else:  # the first piece of a text is marked; all others follow a space
+                others[len(ids)] = piece[1:] if piece[:1] == "\0" else " " + piece
+                ids.append(None)
+        for at, found in zip(others, self.tokenizer.encode_batch_fast(list(others.values()), add_special_tokens=False)):
+            ids[at] = array("I", found.ids).tobytes()
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, ids), np.int64, len(ids)) // 4])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id, and the number of ids per text."""
         parts, counts = [], []
         for text in texts:
             text = text or ""
-            if "\0" in text:
+            if "\0" in text or not self.byte_level:
                 own = [text]
             else:
                 own = _OPENING_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")

@@ -133,7 +133,8 @@ def test_packed_ids_round_trip(top):
 
 def test_token_files_hold_the_tokenizer_ids(spark, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = ["Hello, world", None, "", "a  b   c \n d\n\n e  ", "x\0 y z", " lead", "tab\t x \x1c y", "naïve 12 中文 text", "word " * 5000]
+    texts = ["Hello, world", None, "", "a  b   c \n d\n\n e  ", "x\0 y z", " lead", "tab\t x \x1c y", "naïve 12 中文 text", "word " * 5000,
+             "Élan, don't stop.\nNow; (so) it's über_all... ×2 a.\n\nb"]
     docs = spark.createDataFrame([(10 - i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, place long")
     token_files.write_token_files(docs, f"{tmp_path}/ids", file)
     tokenizer = Tokenizer.from_file(file)
