@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 BLOCK_IDS = 4096
 END_ID = 0
 ESCAPE = 0
-_TEXTS_AT_ONCE = 2_000
+_TEXTS_AT_ONCE = 1_000
 # Ids per word by selector; each id has 60 // count bits.
 COUNTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 0])
 BITS = np.array([0, *(60 // n for n in COUNTS[1:15]), 0])
 _PAYLOAD = np.uint64((1 << 60) - 1)
-# Pieces of text whose ids a task keeps, and ids kept for them: both bound its memory.
-_KEPT_PIECES, _KEPT_IDS = 500_000, 4_000_000
+# Pieces of text whose ids a worker keeps, and ids kept for them: both bound its memory.
+_KEPT_PIECES, _KEPT_IDS = 400_000, 3_000_000
 # A space that a word follows always opens a new piece, so the ids before and after it are independent.
 _OPENING_SPACE, _OTHER_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?:\s|\Z)")
 # Letters, the marks after them and a line break are a piece each for the tokenizer; an apostrophe may belong to either.
@@ -126,11 +126,12 @@ class TextEncoder:
     tokenizer gets them whole.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int = END_ID):
+    def __init__(self, definition: str, end_id: int = END_ID):
+        """``definition`` is the text of a tokenizer file."""
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         cuts = self.tokenizer.pre_tokenizer
         self.byte_level = (self.tokenizer.normalizer is None and isinstance(cuts, pre_tokenizers.ByteLevel)
@@ -205,11 +206,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     Every text is encoded whole and followed by ``end_id``; a null or empty one has
     the end id alone.  Files cover ranges of doc_id, so the order needs one shuffle
     of the texts and no task holds more than its range.  Rows with one doc_id are
-    ordered by text.
+    ordered by text.  Only the driver reads the tokenizer file.
     """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})  # a few megabytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file, end_id)
+        # A Python worker keeps its copy of a broadcast value, so its next tasks find the encoder and what it learned.
+        own = shared.value
+        encoder = own.get("encoder")
+        if encoder is None:
+            encoder = own["encoder"] = TextEncoder(own["definition"], end_id)
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(at, _TEXTS_AT_ONCE)
