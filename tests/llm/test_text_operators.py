@@ -141,6 +141,14 @@ def test_repeated_runs_of_lines_go(spark):
     assert line_dedup.drop_repeated_lines(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_a_long_line_between_new_lines_goes_and_a_short_one_stays(spark):
+    shared = "This one line has enough words"
+    texts = [f"alpha\n{shared}\nbeta\nshort line", f"gamma\n\n  {shared}\t\ndelta\nshort line\nomega", shared]
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(frame(spark, texts)).collect()}
+    assert [rows[i].text for i in range(3)] == [texts[0], "gamma\n\ndelta\nshort line\nomega", ""]
+    assert [rows[i].removed_lines for i in range(3)] == [0, 1, 1]
+
+
 def brute_windows(values, size):
     found = set()
     for i, v in enumerate(values):
