@@ -184,3 +184,13 @@ def test_shared_passages_are_found_and_others_left(spark):
     assert (rows[5].start_word, rows[5].end_word) == (77, 197)
     assert passages.repeated_passages(frame(spark, texts).limit(0)).count() == 0
 
+
+def test_all_passages_that_two_documents_share_are_found(spark):
+    rng = random.Random(6)
+    fresh = lambda n: prose(rng, n, 10**6)
+    one, two, three = fresh(60), fresh(70), fresh(80)
+    texts = [f"{one} {fresh(30)} {two} {fresh(300)} {three}",
+             f"{fresh(9)} {three} {fresh(20)} {one} {fresh(25)} {two} {fresh(9)}"]
+    rows = passages.repeated_passages(frame(spark, texts)).collect()
+    assert sorted((r.start_word, r.end_word, r.first_start_word, r.first_end_word) for r in rows) == [
+        (9, 89, 460, 540), (109, 169, 0, 60), (194, 264, 90, 160)]
