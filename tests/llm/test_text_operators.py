@@ -194,3 +194,13 @@ def test_all_passages_that_two_documents_share_are_found(spark):
     rows = passages.repeated_passages(frame(spark, texts)).collect()
     assert sorted((r.start_word, r.end_word, r.first_start_word, r.first_end_word) for r in rows) == [
         (9, 89, 460, 540), (109, 169, 0, 60), (194, 264, 90, 160)]
+
+
+def test_a_passage_is_found_if_an_earlier_document_has_only_a_part(spark):
+    rng = random.Random(7)
+    fresh = lambda n: prose(rng, n, 10**6)
+    shared = [fresh(52) for _ in range(12)]
+    texts = [f"{fresh(20)} {' '.join(x.split()[:44])} {fresh(20)}" for x in shared]
+    texts += [f"{fresh(30)} {x} {fresh(30)}" for x in shared] + [f"{fresh(9)} {x} {fresh(9)}" for x in shared]
+    found = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert {(i + 24, i + 12) for i in range(12)} <= found
