@@ -25,6 +25,7 @@ MAX_BAD_SCORE = 0.4
 MIX_WEIGHTS = {("long", "en"): 4.0, ("short", "en"): 4.0, ("long",): 2.0}
 LONG_CHARS = 4_000
 MIX_SHARE = 0.7  # of the corpus' words
+MIX_EPOCHS = 4  # a scarce branch is read so often at most
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,16 +38,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
-def mix_corpus(docs: DataFrame) -> DataFrame:
-    """Documents mixed by length class, language and source, each read once at most."""
+def mix_corpus(docs: DataFrame, max_epochs: int = 1) -> DataFrame:
+    """Documents mixed by length class, language and source, each read ``max_epochs`` times at most."""
     levels = [F.when(F.length("text") >= LONG_CHARS, "long").otherwise("short"), F.col("lang"), F.col("source")]
     words = docs.agg(F.sum(mixing.count_words(F.col("text")))).first()[0] or 0
-    return mixing.mix_documents(docs, levels, MIX_WEIGHTS, MIX_SHARE * words)
+    return mixing.mix_documents(docs, levels, MIX_WEIGHTS, MIX_SHARE * words, max_epochs=max_epochs)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents the training mixture takes."""
-    return mix_corpus(read_table(spark, folder, "documents")).select("doc_id", "lang", "source", "copies")
+    """Which documents the training mixture takes, and how often."""
+    return mix_corpus(read_table(spark, folder, "documents"), MIX_EPOCHS).select("doc_id", "lang", "source", "copies")
 
 
 def score_documents(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from queuepulse.llm import mixing, quality, sharding, token_files, url_filter, vector_search
+from queuepulse.llm import jobs, mixing, quality, sharding, token_files, url_filter, vector_search
 from queuepulse.llm.components import connected_components
 from queuepulse.llm.url_filter import Rule
 
@@ -171,6 +171,15 @@ def test_mixture_fills_shortages_from_siblings_first(spark):
     assert mixed(spark, sizes, weights, 0) == {}
 
 
+def test_scarce_documents_are_read_several_times(spark, tmp_path):
+    rows = [(0, "word " * 1000, "en", "a")] + [(i, "word " * 100, "en", "a") for i in range(1, 91)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    copies = {r.doc_id: r.copies for r in jobs.mixed_documents(spark, str(tmp_path)).collect()}
+    assert copies[0] == 4
+    assert sum(copies.values()) == 4 + 30
+
+
 def test_mixture_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, lang string, text string")
     assert mixing.mix_documents(docs, [F.col("lang")], {}, 100).count() == 0
