@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuepulse.llm import (
-    decontaminate, line_dedup, mixing, passages, quality, sharding, simhash, token_files, url_filter, vector_search,
+    collocations, decontaminate, divergence, line_dedup, mixing, passages, quality, sharding, simhash, token_files,
+    url_filter, vector_search,
 )
 from queuepulse.llm.url_filter import Rule
 from queuepulse.session import fresh_path
@@ -111,3 +112,13 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 or more words that an earlier document has too."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of every language differ in their words, and by which ones."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
