@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuepulse.llm import (
-    collocations, decontaminate, divergence, line_dedup, mixing, passages, quality, sharding, simhash, token_files,
-    url_filter, vector_search,
+    collocations, decontaminate, divergence, fertility, line_dedup, mixing, passages, quality, sharding, simhash,
+    token_files, url_filter, vector_search,
 )
 from queuepulse.llm.url_filter import Rule
 from queuepulse.session import fresh_path
@@ -122,3 +122,11 @@ def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of every language differ in their words, and by which ones."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def vocabulary_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document's words, symbols and repeats, and whether it reads like its language."""
+    rated = fertility.rate_texts(read_table(spark, folder, "documents"),
+                                 os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return rated.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                        "kept", "token_chars", "byte_share", "entropy")

@@ -13,6 +13,7 @@ from queuepulse.sources.tables import small_side
 
 TRAINING_ROWS = 20_000  # labelled documents that the classifier is fitted on, at most
 FEATURES = 1 << 17
+SAMPLE_PARTITIONS = 4  # so few that a round of the fit is one stage: their sums go straight to Spark's driver
 STEM_LETTERS = 4
 _TERMS, _FEATURES = "_terms", "_features"
 
@@ -47,13 +48,13 @@ class QualityModel:
         self._rate_sites(cut_lineage(marked.groupBy(*site).agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))))
         chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
         sample = cut_lineage(self._features(docs.select("doc_id", "text").join(small_side(chosen), "doc_id"))
-                             .select(_FEATURES, "bad"))
+                             .select(_FEATURES, "bad").repartition(SAMPLE_PARTITIONS))
         rows, bad = sample.agg(F.count(F.lit(1)), F.sum("bad")).first()
         self.classifier = None
         if rows and 0 < bad < rows:
             self.base = bad / rows
             self.classifier = LogisticRegression(
-                featuresCol=_FEATURES, labelCol="bad", standardization=False, maxIter=80,
+                featuresCol=_FEATURES, labelCol="bad", standardization=False, maxIter=60,
                 regParam=1e-4, elasticNetParam=0.5,  # few terms matter: the rest get no weight
                 probabilityCol="_probability", predictionCol="_prediction", rawPredictionCol="_raw").fit(sample)
 
