@@ -27,7 +27,8 @@ _IS_BREAK = np.isin(np.arange(256), np.frombuffer(_BREAKS, np.uint8))
 SHARED_WORDS = 2_000_000  # frequent words that tasks get as a table (16 MB), at most
 HOT_SHARE = 1_000  # a word with a larger part of all words than one in so many is a hot one
 SALTS = 64
-_BLOCK_ROWS = 1 << 21
+_BLOCK_ROWS = 1 << 19
+_BLOCK_BYTES = 24 << 20
 _COLUMNS = ["w1", "w2", "w3", "w4"]
 
 
@@ -166,7 +167,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHR
     compared by 64-bit hashes of word and language.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    counts = cut_lineage(term_runs(docs, ["lang"], _LETTERS).groupBy("lang", "term", "code").agg(F.sum("count").alias("count")))
+    counts = cut_lineage(term_runs(docs, ["lang"], _LETTERS, _BLOCK_BYTES).groupBy("lang", "term", "code").agg(F.sum("count").alias("count")))
     totals = cut_lineage(counts.groupBy("lang").agg(F.sum("count").alias("n")))
     words = cut_lineage(_numbered(counts.where(F.col("count") >= min_count)))
     total = totals.agg(F.sum("n")).first()[0] or 0
