@@ -10,7 +10,6 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,10 +94,14 @@ def _peak_open(intervals: DataFrame, keys: list[str], bucket_micros: int = MICRO
             .groupBy(*keys).agg(F.max(F.col("off") + F.col("peak")).alias("peak_wip")))
 
 
-def period_kpis(cases: DataFrame, queues: DataFrame, period_hours: int = PERIOD_HOURS) -> DataFrame:
-    """KPIs per queue and recorded period, shaped like one simulation run per period."""
+def period_kpis(cases: DataFrame, queues: DataFrame, period_hours: int = PERIOD_HOURS,
+                keys: tuple[str, ...] = ("queue_name",)) -> DataFrame:
+    """KPIs per queue and recorded period, shaped like one simulation run per period.
+
+    ``keys`` name the columns that tell queues apart, such as a scenario beside the name.
+    """
     p_us = period_hours * MICROS_PER_HOUR
-    conf = small_side(queues.select("queue_name", "default_agents"))
+    conf = small_side(queues.select(*keys, "default_agents"))
     c = (cases.withColumn("p", floor_div(micros("arrival_time"), p_us))
          .withColumn("end_us", (F.col("p") + 1) * F.lit(p_us))
          .withColumn("a_us", micros("arrival_time"))
@@ -106,7 +109,7 @@ def period_kpis(cases: DataFrame, queues: DataFrame, period_hours: int = PERIOD_
     done = F.col("c_us") < F.col("end_us")
     breached = done & (F.col("complete_time") > F.col("sla_deadline"))
     started = micros("start_time") < F.col("end_us")
-    base = c.groupBy("queue_name", "p").agg(
+    base = c.groupBy(*keys, "p").agg(
         F.count(F.lit(1)).alias("total_arrivals"),
         F.count(F.when(done, 1)).alias("total_completed"),
         F.count(F.when(breached, 1)).alias("total_breached"),
@@ -117,13 +120,13 @@ def period_kpis(cases: DataFrame, queues: DataFrame, period_hours: int = PERIOD_
     )
     close = F.when(F.col("c_us").isNull() | (F.col("c_us") > F.col("end_us")), F.col("end_us")) \
         .otherwise(F.col("c_us"))
-    intervals = (c.select("queue_name", "p", F.col("a_us").alias("open_us"), close.alias("close_us"))
+    intervals = (c.select(*keys, "p", F.col("a_us").alias("open_us"), close.alias("close_us"))
                  .where(F.col("close_us") > F.col("open_us")))
-    peak = _peak_open(intervals, ["queue_name", "p"])
+    peak = _peak_open(intervals, [*keys, "p"])
     cap = F.col("default_agents") * F.lit(float(period_hours))
     br = F.col("total_breached") / F.greatest(F.lit(1), F.col("total_arrivals"))
-    return (base.join(peak, ["queue_name", "p"], "left").join(conf, "queue_name", "left")
-            .select("queue_name",
+    return (base.join(peak, [*keys, "p"], "left").join(conf, list(keys), "left")
+            .select(*keys,
                     from_micros(F.col("p") * F.lit(p_us)).alias("period_start"),
                     "total_arrivals", "total_completed", "total_breached",
                     br.alias("breach_rate"), (F.lit(1.0) - br).alias("sla_compliance_rate"),
@@ -195,49 +198,42 @@ def queue_timeline(cases: DataFrame, step_minutes: int = 1) -> DataFrame:
                          "cum_completed", "cum_breached", "arrivals", "completions", "breaches")
 
 
-RESTATED_SCHEMA = ("queue_name string, case_id string, change int, start_us long, finish_us long, "
-                   "wait_hours double, late boolean")
+SERVED = ["start_us", "finish_us"]
 
 
-def _fcfs_partitions(batches):
-    """First come, first served over sorted rows, one (queue, change, period) run after another.
+def serve(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """First come, first served: ``rows`` with ``start_us`` and ``finish_us`` (fractions of microseconds included).
 
-    Rows arrive sorted by (queue, change, period, arrival, case); each run starts
-    with all of its agents free.  The free-time heap is carried across Arrow
-    batches, so a run may span batches.
+    Rows with equal ``keys`` form one run in ``order``.  Each has the arrival
+    ``a_us``, the service time ``svc_us`` and the run's number of ``agents``, who are
+    all free when the run starts.  Runs are dealt by a hash of their keys and
+    replayed by one pass per partition; a run may span Arrow batches.
     """
-    key, free = None, []
-    for pdf in batches:
-        out = {"queue_name": [], "case_id": [], "change": [], "start_us": [], "finish_us": [],
-               "wait_hours": [], "late": []}
-        for q, cid, ch, per, agents, a, svc, dl in zip(
-                pdf["queue_name"], pdf["case_id"], pdf["change"], pdf["period"], pdf["agents"],
-                pdf["a_us"], pdf["svc_us"], pdf["d_us"]):
-            if (q, ch, per) != key:
-                key = (q, ch, per)
-                free = [float("-inf")] * max(int(agents), 1)
-                heapq.heapify(free)
-            earliest = heapq.heappop(free)
-            st = a if a > earliest else earliest
-            fin = st + svc
-            heapq.heappush(free, fin)
-            out["queue_name"].append(q)
-            out["case_id"].append(cid)
-            out["change"].append(int(ch))
-            out["start_us"].append(int(round(st)))
-            out["finish_us"].append(int(round(fin)))
-            out["wait_hours"].append((st - a) / MICROS_PER_HOUR)
-            out["late"].append(bool(fin > dl) if not np.isnan(dl) else False)
-        yield pd.DataFrame(out)
+    columns = rows.columns
+
+    def run(batches):
+        key, free = None, []
+        for pdf in batches:
+            starts, ends = np.empty(len(pdf)), np.empty(len(pdf))
+            for i, (own, agents, arrival, service) in enumerate(zip(
+                    zip(*(pdf[k] for k in keys)), pdf["agents"], pdf["a_us"], pdf["svc_us"])):
+                if own != key:
+                    key, free = own, [float("-inf")] * max(int(agents), 1)
+                starts[i] = max(arrival, heapq.heappop(free))
+                ends[i] = starts[i] + service
+                heapq.heappush(free, ends[i])
+            yield pdf[columns].assign(start_us=starts, finish_us=ends)
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes) + ", start_us double, finish_us double"
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, *keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def replay(cases: DataFrame, staffing: DataFrame, period_hours: int = PERIOD_HOURS) -> DataFrame:
     """FCFS replay of recorded cases per queue, staffing change and period.
 
     ``staffing`` has ``queue_name, change, agents`` (several changes per queue
-    allowed).  Rows are hash-partitioned by (queue, change, period), so a hot
-    queue is spread over its periods, sorted within partitions, and replayed by
-    one pandas pass per partition.
+    allowed).  A hot queue is spread over its periods (see :func:`serve`).
     """
     p_us = period_hours * MICROS_PER_HOUR
     staffed = small_side(staffing.select("queue_name", F.col("change").cast("int").alias("change"),
@@ -247,12 +243,13 @@ def replay(cases: DataFrame, staffing: DataFrame, period_hours: int = PERIOD_HOU
             .select("queue_name", "case_id", "change", "agents",
                     micros("arrival_time").alias("a_us"),
                     (F.col("service_hours") * F.lit(float(MICROS_PER_HOUR))).alias("svc_us"),
-                    micros("sla_deadline").cast("double").alias("d_us"),
+                    micros("sla_deadline").alias("d_us"),
                     floor_div(micros("arrival_time"), p_us).alias("period")))
-    n = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = (rows.repartition(int(n), "queue_name", "change", "period")
-               .sortWithinPartitions("queue_name", "change", "period", "a_us", "case_id"))
-    return ordered.mapInPandas(_fcfs_partitions, RESTATED_SCHEMA)
+    served = serve(rows, ["queue_name", "change", "period"], ["a_us", "case_id"])
+    return served.select(
+        "queue_name", "case_id", "change", *[F.bround(F.col(c)).cast("long").alias(c) for c in SERVED],
+        ((F.col("start_us") - F.col("a_us")) / F.lit(float(MICROS_PER_HOUR))).alias("wait_hours"),
+        F.coalesce(F.col("finish_us") > F.col("d_us"), F.lit(False)).alias("late"))
 
 
 def restate_waits(cases: DataFrame, agents: DataFrame, period_hours: int = PERIOD_HOURS

@@ -44,14 +44,15 @@ SNAPSHOT_COLUMNS = [
 
 FEATURE_COLUMNS = SNAPSHOT_COLUMNS[2:13]
 
-_MEASURES = ["arrived", "completed", "overdue", "tp15", "tp30", "tp60", "starts",
+# Counts behind the features.
+MEASURES = ["arrived", "completed", "overdue", "tp15", "tp30", "tp60", "starts",
              "backlog", "pressure"]
 
 
 def _delta(tick, **values):
     """A delta row: the tick and one signed change per measure (0 where absent)."""
     fields = [tick.cast("long").alias("tick")]
-    for m in _MEASURES:
+    for m in MEASURES:
         v = values.get(m, 0)
         fields.append((v if isinstance(v, Column) else F.lit(v)).cast("long").alias(m))
     return F.struct(*fields)
@@ -71,16 +72,13 @@ def tick_bounds(events: DataFrame, step_minutes: int = 5) -> tuple[int, int]:
     return origin, (row["hi"] - origin) // step
 
 
-def feature_snapshots(events: DataFrame, queues: DataFrame, step_minutes: int = 5,
-                      bounds: tuple[int, int] | None = None) -> DataFrame:
-    """Snapshot rows for every queue of ``queues`` at every tick of the event span.
+def tick_changes(events: DataFrame, queues: DataFrame, step_minutes: int = 5, origin: int = 0) -> DataFrame:
+    """What each event and case changes: ``queue_name``, ``tick`` (steps since ``origin``) and a change per measure.
 
-    ``events`` are cleaned case events, one row per event id (see
-    ``clean_case_events``), with ``queue_name, case_id, event_type, event_time, complexity,
-    sla_deadline``.  ``queues`` needs ``queue_name, sla_hours, max_agents``.
+    The running sum of a measure's changes up to a tick is its count there.
+    ``events`` and ``queues`` are as for :func:`feature_snapshots`.
     """
     step = step_minutes * MICROS_PER_MINUTE
-    origin, last = bounds if bounds is not None else tick_bounds(events, step_minutes)
     o = F.lit(origin)
 
     def up(x):
@@ -89,12 +87,10 @@ def feature_snapshots(events: DataFrame, queues: DataFrame, step_minutes: int =
     def nxt(x):
         return floor_div(x - o, step) + F.lit(1)
 
-    conf = small_side(queues.select("queue_name", "sla_hours", "max_agents"))
-
     ev = (events.select("queue_name", "case_id", "event_type",
                         micros("event_time").alias("x"), micros("sla_deadline").alias("d"),
                         "complexity")
-          .join(conf.select("queue_name", "sla_hours"), "queue_name"))
+          .join(small_side(queues.select("queue_name", "sla_hours")), "queue_name"))
 
     x, d = F.col("x"), F.col("d")
     window_minutes = {"tp15": 15, "tp30": 30, "tp60": 60}
@@ -141,26 +137,17 @@ def feature_snapshots(events: DataFrame, queues: DataFrame, step_minutes: int =
     )
     case_level = cases.select("queue_name", F.explode(case_deltas).alias("dl"))
 
-    grid = conf.select("queue_name",
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
-                       .alias("tick"))
-    zero = grid.select("queue_name", _delta(F.col("tick")).alias("dl"))
+    return row_level.unionByName(case_level).select("queue_name", "dl.*")
 
-    sums = (row_level.unionByName(case_level).unionByName(zero)
-            .select("queue_name", "dl.*")
-            .where((F.col("tick") >= 0) & (F.col("tick") <= last))
-            .groupBy("queue_name", "tick")
-            .agg(*[F.sum(m).alias(m) for m in _MEASURES]))
-
-    running = Window.partitionBy("queue_name").orderBy("tick").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    counts = sums.select("queue_name", "tick",
-                         *[F.sum(m).over(running).alias(m) for m in _MEASURES])
 
+def snapshot_rows(counts: DataFrame, queues: DataFrame, step_minutes: int = 5, origin: int = 0,
+                  keep_counts: bool = False) -> DataFrame:
+    """Snapshot columns from the counts (``queue_name``, ``tick`` and every measure), which may stay beside them."""
     wip = F.greatest(F.lit(0), F.col("arrived") - F.col("completed")).cast("double")
-    t = from_micros(o + F.col("tick") * F.lit(step))
+    t = from_micros(F.lit(origin) + F.col("tick") * F.lit(step_minutes * MICROS_PER_MINUTE))
     util = F.when(F.col("max_agents") == 0, F.lit(0.0)).otherwise(
         F.round(F.least(F.lit(1.0), F.col("starts") / F.col("max_agents")), 4))
+    conf = small_side(queues.select("queue_name", "sla_hours", "max_agents"))
     return (counts.join(conf, "queue_name")
             .select(
                 "queue_name",
@@ -176,4 +163,28 @@ def feature_snapshots(events: DataFrame, queues: DataFrame, step_minutes: int =
                 F.col("sla_hours").cast("double").alias("sla_hours"),
                 *calendar_columns(t),
                 F.when(F.col("overdue") > 0, 1).otherwise(0).cast("int").alias("breach_label"),
+                *([F.col(m) for m in MEASURES] if keep_counts else []),
             ))
+
+
+def feature_snapshots(events: DataFrame, queues: DataFrame, step_minutes: int = 5,
+                      bounds: tuple[int, int] | None = None, keep_counts: bool = False) -> DataFrame:
+    """Snapshot rows for every queue of ``queues`` at every tick of the event span.
+
+    ``events`` are cleaned case events, one row per event id (see
+    ``clean_case_events``), with ``queue_name, case_id, event_type, event_time, complexity,
+    sla_deadline``.  ``queues`` needs ``queue_name, sla_hours, max_agents``.
+    ``keep_counts`` adds the counts behind the features (see :data:`MEASURES`).
+    """
+    origin, last = bounds if bounds is not None else tick_bounds(events, step_minutes)
+    grid = small_side(queues.select("queue_name")).select(
+        "queue_name", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))).alias("tick"))
+    zero = grid.select("queue_name", _delta(F.col("tick")).alias("dl")).select("queue_name", "dl.*")
+    sums = (tick_changes(events, queues, step_minutes, origin).unionByName(zero)
+            .where((F.col("tick") >= 0) & (F.col("tick") <= last))
+            .groupBy("queue_name", "tick")
+            .agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    running = Window.partitionBy("queue_name").orderBy("tick").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    counts = sums.select("queue_name", "tick", *[F.sum(m).over(running).alias(m) for m in MEASURES])
+    return snapshot_rows(counts, queues, step_minutes, origin, keep_counts)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuepulse.functions.columns import MICROS_PER_HOUR, from_micros, micros
-from queuepulse.operators.partitioning import index_within
+from queuepulse.functions.columns import MICROS_PER_HOUR, floor_div, from_micros, micros
+from queuepulse.operators.cases import PERIOD_HOURS, period_kpis, serve
+from queuepulse.operators.partitioning import index_within, position_in_order
 from queuepulse.sources.tables import small_side
 
 BASE_HIGH_SHARE = 0.25
@@ -76,6 +77,20 @@ def mean_weight(high, low, medium):
     return high * WEIGHT_HIGH + low * WEIGHT_LOW + medium * WEIGHT_MEDIUM
 
 
+def _scenario_ratios(params: DataFrame, queues: DataFrame, baseline: str) -> DataFrame:
+    """Per scenario and queue: arrivals (``r``) and service times (``svc_ratio``) against the base, and the deadline."""
+    base_w = mean_weight(F.lit(BASE_HIGH_SHARE), F.lit((1 - BASE_HIGH_SHARE) * LOW_SPLIT),
+                         F.lit((1 - BASE_HIGH_SHARE) * MEDIUM_SPLIT))
+    return (params.join(small_side(queues.select("queue_name",
+                                                 F.col("arrival_rate").alias("base_rate"))),
+                        "queue_name")
+            .select("scenario_name", "queue_name", "sla_hours", "agents",
+                    (F.col("arrival_rate") / F.col("base_rate")).alias("r"),
+                    (mean_weight(F.col("high_share"), F.col("low_share"), F.col("medium_share"))
+                     / base_w).alias("svc_ratio"),
+                    (F.col("scenario_name") == baseline).alias("is_base")))
+
+
 def scenario_cases(cases: DataFrame, params: DataFrame, queues: DataFrame,
                    baseline: str = "baseline") -> DataFrame:
     """Recorded cases restated per scenario: volume, deadlines and service times.
@@ -86,16 +101,7 @@ def scenario_cases(cases: DataFrame, params: DataFrame, queues: DataFrame,
     thinned scenario keeps a hash-chosen subset.  Numbering is salted so a hot
     queue is spread over many tasks.
     """
-    base_w = mean_weight(F.lit(BASE_HIGH_SHARE), F.lit((1 - BASE_HIGH_SHARE) * LOW_SPLIT),
-                         F.lit((1 - BASE_HIGH_SHARE) * MEDIUM_SPLIT))
-    conf = (params.join(small_side(queues.select("queue_name",
-                                                 F.col("arrival_rate").alias("base_rate"))),
-                        "queue_name")
-            .select("scenario_name", "queue_name", "sla_hours",
-                    (F.col("arrival_rate") / F.col("base_rate")).alias("r"),
-                    (mean_weight(F.col("high_share"), F.col("low_share"), F.col("medium_share"))
-                     / base_w).alias("svc_ratio"),
-                    (F.col("scenario_name") == baseline).alias("is_base")))
+    conf = _scenario_ratios(params, queues, baseline)
     numbered = index_within(cases.select("queue_name", "case_id", "arrival_time",
                                          "service_hours"), ["queue_name"], ["case_id"])
     joined = numbered.join(small_side(conf), "queue_name")
@@ -114,6 +120,52 @@ def scenario_cases(cases: DataFrame, params: DataFrame, queues: DataFrame,
         .otherwise(F.col("service_hours") * F.col("svc_ratio")).alias("service_hours"))
 
 
+RATE_STEPS = 10_000
+
+
+def repeated_evenly(cases: DataFrame, params: DataFrame, queues: DataFrame, baseline: str = "baseline") -> DataFrame:
+    """Recorded cases as each scenario would see them, repeated or left out evenly over time.
+
+    A queue's cases are numbered by arrival.  Case ``i`` occurs as often as the
+    whole part of ``i`` times the scenario's rate grows at it, so every stretch of
+    time keeps its share of the volume.  Deadlines and service times change too.
+    """
+    day = floor_div(micros("arrival_time"), 24 * MICROS_PER_HOUR)
+    numbered = position_in_order(cases.where("service_hours >= 0").select(
+        "queue_name", "case_id", "arrival_time", "service_hours"), ["queue_name"], ["arrival_time", "case_id"], day)
+    rows = numbered.join(small_side(_scenario_ratios(params, queues, baseline)), "queue_name")
+    rate = F.round(RATE_STEPS * F.col("r")).cast("long")
+    until = lambda i: floor_div(i * rate + RATE_STEPS // 2, RATE_STEPS)
+    rows = rows.withColumn("copies", (until(F.col("pos") + 1) - until(F.col("pos"))).cast("int")).where("copies > 0")
+    deadline = micros("arrival_time") + F.round(F.col("sla_hours") * F.lit(float(MICROS_PER_HOUR))).cast("long")
+    return rows.select(
+        "scenario_name", "queue_name", "case_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"), "agents",
+        "arrival_time", from_micros(deadline).alias("sla_deadline"),
+        F.when(F.col("is_base"), F.col("service_hours")).otherwise(F.col("service_hours") * F.col("svc_ratio")).alias("service_hours"))
+
+
+def replay_scenarios(cases: DataFrame, params: DataFrame, queues: DataFrame, period_hours: int = PERIOD_HOURS,
+                     baseline: str = "baseline") -> DataFrame:
+    """KPIs per scenario, queue and period of arrival, from a first come, first served replay of its cases."""
+    keys, hour = ["scenario_name", "queue_name"], F.lit(float(MICROS_PER_HOUR))
+    rows = repeated_evenly(cases, params, queues, baseline).withColumns({
+        "a_us": micros("arrival_time"), "svc_us": F.col("service_hours") * hour,
+        "period": floor_div(micros("arrival_time"), period_hours * MICROS_PER_HOUR)})
+    served = serve(rows, [*keys, "period"], ["a_us", "case_id", "copy"]).withColumns({
+        "start_time": from_micros(F.bround("start_us").cast("long")), "complete_time": from_micros(F.bround("finish_us").cast("long")),
+        "wait_hours": (F.col("start_us") - F.col("a_us")) / hour})
+    served = served.withColumn("late", F.col("complete_time") > F.col("sla_deadline"))
+    return period_kpis(served, params.withColumnRenamed("agents", "default_agents"), period_hours, tuple(keys))
+
+
+def as_runs(kpis: DataFrame, period_hours: int = PERIOD_HOURS) -> DataFrame:
+    """Replayed KPIs in the form of scenario runs: a scenario's period is one run of it."""
+    return kpis.select(
+        F.xxhash64("scenario_name", "period_start").alias("run_id"), "scenario_name", "queue_name",
+        F.lit(float(period_hours)).alias("sim_horizon_hours"), "total_arrivals", "total_completed", "total_breached", "peak_wip",
+        "breach_rate", "avg_wait_time_hours", "p95_wait_time_hours", "utilization", "sla_compliance_rate", "throughput_per_hour")
+
+
 def staffing_moves(queues: DataFrame, budget: int = 3, max_step: int = 2) -> DataFrame:
     """Every valid plan of per-queue agent changes within an absolute change budget.
 

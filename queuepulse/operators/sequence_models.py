@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from queuepulse.functions.columns import micros
 from queuepulse.operators import timeseries
 from queuepulse.operators.partitioning import position_in_order
+from queuepulse.operators.selection import exact_quantiles
 from queuepulse.session import cut_lineage
 
 COMPONENTS = 16
@@ -81,8 +82,9 @@ def reconstruction_scores(sequences: DataFrame, k: int = COMPONENTS) -> DataFram
 
 def flag_anomalies(scores: DataFrame, pct: float = 0.95) -> DataFrame:
     """Ratio to the ``pct`` percentile of breach-free scores, anomaly flag and severity."""
-    thr = scores.where(F.col("breach_label") == 0).agg(
-        F.percentile("score", F.lit(pct)).alias("threshold"))
+    one = scores.sparkSession.createDataFrame([(0, pct)], "all int, level double")
+    usual = scores.where(F.col("breach_label") == 0).select(F.lit(0).alias("all"), "score")
+    thr = exact_quantiles(usual, ["all"], F.col("score"), one).agg(F.max("quantile").alias("threshold"))
     rows = scores.crossJoin(F.broadcast(thr))
     ratio = F.col("score") / F.col("threshold")
     return rows.select(

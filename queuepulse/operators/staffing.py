@@ -66,11 +66,10 @@ def pool_plans(changes: DataFrame, budget: int = BUDGET) -> DataFrame:
     Built per pool by extending partial plans with later queues only, so each
     plan is produced once; the plan with no change is included.
     """
-    moves = changes.where(F.col("change") != 0)
-    ranked = moves.select("pool", "queue_name", "change", F.dense_rank().over(
+    ranked = changes.select("pool", "queue_name", "change", F.dense_rank().over(
         Window.partitionBy("pool").orderBy("queue_name")).alias("i"))
-    catalogue = ranked.groupBy("pool").agg(
-        F.collect_list(F.struct("i", "queue_name", "change")).alias("all"))
+    catalogue = ranked.groupBy("pool").agg(F.collect_list(
+        F.when(F.col("change") != 0, F.struct("i", "queue_name", "change"))).alias("all"))
     empty = F.array().cast("array<struct<i:int,queue_name:string,change:int>>")
     plans = catalogue.select("pool", empty.alias("plan"), "all")
     frontier = plans

@@ -10,9 +10,11 @@ from queuepulse.operators import cases as case_ops
 from queuepulse.operators import scenarios as scen
 from queuepulse.operators import staffing
 from queuepulse.operators.events import EVENT_COLUMNS, unique_events
+from queuepulse.operators.publish import event_messages
 from queuepulse.plans.common import history_events
-from queuepulse.session import output_path
+from queuepulse.session import cut_lineage, fresh_path, output_path
 from queuepulse.sources import tables
+from queuepulse.sources.topics import write_messages
 
 
 def case_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +78,21 @@ def scenario_cases(spark: SparkSession, folder: str) -> DataFrame:
     return scen.scenario_cases(cases, apply_scenarios(spark, folder), tables.queues(spark, folder))
 
 
+def replay_scenarios(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """KPIs of every scenario, queue and period from a replay of the recorded cases.
+
+    Under ``out_dir`` they are also written as the table ``scenario_runs``, so the
+    risk report can be run on that folder.
+    """
+    out_dir = (out_dir or fresh_path(spark, "scenario-replay")).rstrip("/")
+    cases = cut_lineage(case_ops.case_lifecycle(history_events(spark, folder)))
+    kpis = scen.replay_scenarios(cases, apply_scenarios(spark, folder), tables.queues(spark, folder))
+    kpis.write.mode("overwrite").parquet(f"{out_dir}/scenario_kpis")
+    kpis = spark.read.parquet(f"{out_dir}/scenario_kpis")
+    scen.as_runs(kpis).write.mode("overwrite").parquet(f"{out_dir}/scenario_runs.parquet")
+    return kpis
+
+
 def staffing_moves(spark: SparkSession, folder: str, budget: int = 3) -> DataFrame:
     """Every valid staffing change plan across queues within the absolute change budget."""
     return scen.staffing_moves(tables.queues(spark, folder), budget)
@@ -95,6 +112,18 @@ def archive_event_log(spark: SparkSession, folder: str, out_dir: str | None = No
     return spark.read.parquet(path).select(*cols, "event_date")
 
 
+def publish_event_history(spark: SparkSession, folder: str, format: str = "parquet",
+                          options: dict[str, str] | None = None) -> DataFrame:
+    """The recorded events as keyed messages, written to a topic or to files.
+
+    ``format`` and ``options`` name the sink as for
+    :func:`queuepulse.sources.topics.write_messages`; by default it is a new folder.
+    """
+    messages = event_messages(archive_event_log(spark, folder, fresh_path(spark, "event-archive")))
+    write_messages(messages, format, options or {"path": fresh_path(spark, "event-topic")})
+    return messages
+
+
 def best_staffing_plan(spark: SparkSession, folder: str, budget: int = 3) -> DataFrame:
     """Best staffing plan per pool of queues from replays of recorded cases under each change."""
     queues = tables.read_table(spark, folder, "work_queues")

@@ -10,7 +10,7 @@ from queuepulse.operators import dashboard as dash
 from queuepulse.operators import narrative, policy, risk, timeseries
 from queuepulse.operators.evaluation import unique_predictions
 from queuepulse.plans.common import snapshots
-from queuepulse.session import is_folder, output_path
+from queuepulse.session import fresh_path, is_folder, output_path
 from queuepulse.sources import tables
 
 
@@ -95,17 +95,18 @@ def top_alerts(spark: SparkSession, folder: str, as_of_us: int | None = None,
 
 
 def breach_alerts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Alerts raised from logged predictions at or above the medium level, appended to history.
+    """Alerts raised from logged predictions at or above the medium level.
 
-    The alert history is keyed by prediction id: a rerun adds only the alerts that
-    the history does not have yet.
+    They are also appended to the alert history, keyed by prediction id: a rerun
+    adds only the alerts that the history does not have yet.
     """
-    alerts = dash.breach_alerts(unique_predictions(tables.prediction_log(spark, folder)))
-    path = output_path(spark, "alert_history", out_dir)
+    path, run = output_path(spark, "alert_history", out_dir), fresh_path(spark, "alerts")
+    dash.breach_alerts(unique_predictions(tables.prediction_log(spark, folder))).write.parquet(run)
+    alerts = new = spark.read.parquet(run)
     if is_folder(spark, path):
-        alerts = alerts.join(spark.read.parquet(path).select("prediction_id"), "prediction_id", "left_anti")
-    alerts.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        new = alerts.join(spark.read.parquet(path).select("prediction_id"), "prediction_id", "left_anti")
+    new.write.mode("append").parquet(path)
+    return alerts
 
 
 def top_factors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

@@ -23,7 +23,9 @@ def scored_predictions(spark: SparkSession, folder: str) -> DataFrame:
     that read them several times do not rebuild the snapshot grid each time.
     """
     targets = timeseries.horizon_targets(snapshots(spark, folder))
-    return cut_lineage(ev.label_predictions(predictions(spark, folder), targets))
+    needed = predictions(spark, folder).select(
+        "prediction_id", "queue_name", "predicted_at", "horizon_hours", "breach_probability", "breach_probability_calibrated")
+    return cut_lineage(ev.label_predictions(needed, targets))
 
 
 def roc_auc_by_group(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,8 +59,8 @@ def risk_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_scenarios(spark: SparkSession, folder: str, baseline: str = risk.BASELINE) -> DataFrame:
     """Run rows restricted to the queues the baseline covers."""
-    aligned = risk.align_scenarios(runs(spark, folder), baseline)
-    return aligned.select("run_id", "scenario_name", "queue_name", "breach_rate")
+    recorded = runs(spark, folder)
+    return risk.align_scenarios(recorded, baseline).select(*recorded.columns)
 
 
 def score_plans(spark: SparkSession, folder: str) -> DataFrame:

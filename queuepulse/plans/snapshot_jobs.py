@@ -7,13 +7,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuepulse.functions.columns import micros
-from queuepulse.operators import graph, timeseries
+from queuepulse.functions.columns import MICROS_PER_HOUR, micros
+from queuepulse.operators import graph, timeseries, upkeep
 from queuepulse.operators.features import FEATURE_COLUMNS
 from queuepulse.operators.stability import psi_report, unpivot_features
 from queuepulse.plans.common import snapshots
 from queuepulse.operators.publish import snapshot_messages
-from queuepulse.operators.store import upsert_snapshots
+from queuepulse.operators.store import read_if_any, upsert_snapshots
 from queuepulse.session import fresh_path, output_path
 from queuepulse.sources import tables
 
@@ -122,6 +122,20 @@ def upsert_snapshot_table(spark: SparkSession, folder: str, root: str | None = N
     return upsert_snapshots(snap, queues, root)
 
 
+def refresh_late_snapshots(spark: SparkSession, folder: str, root: str | None = None, late_hours: int = 96) -> DataFrame:
+    """Snapshots that change when the events of the last ``late_hours`` of ingestion arrive.
+
+    A table that ``root`` does not hold yet is first built from the rows ingested
+    before that time; a later run goes on from where the last one stopped.
+    """
+    root = root or fresh_path(spark, "kept-snapshots")
+    log, queues = tables.case_events(spark, folder), tables.queues(spark, folder)
+    latest = log.agg(F.max(micros("event_time"))).first()[0]
+    if latest is not None and read_if_any(spark, f"{root}/loads") is None:
+        upkeep.refresh_snapshots(log.where(micros("ingested_at") < latest - late_hours * MICROS_PER_HOUR), queues, root)
+    return upkeep.refresh_snapshots(log, queues, root)
+
+
 # Reference SQL (DuckDB dialect) for the time-series layouts, over the snapshot statement.
 _SNAP = f"snap AS ({FEATURE_SNAPSHOTS_SQL})"
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from queuepulse.operators import calibration, cases, drift, messages, risk, store
-from queuepulse.plans import dashboard_jobs
+from queuepulse.plans import dashboard_jobs, risk_jobs
 from queuepulse.sources import tables
 from queuepulse.streaming import ingest
 from queuepulse.streaming.runner import read_batches, read_table_stream, run_available, write_batch
@@ -91,6 +91,18 @@ def test_alert_history_grows_without_repeats(spark, data_root, tmp_path):
     first = dashboard_jobs.breach_alerts(spark, f"{data_root}/sf0.001", str(tmp_path)).count()
     again = dashboard_jobs.breach_alerts(spark, f"{data_root}/sf0.001", str(tmp_path))
     assert first > 0 and again.count() == again.select("prediction_id").distinct().count() == first
+    other = dashboard_jobs.breach_alerts(spark, f"{data_root}/odd", str(tmp_path))
+    raised = spark.read.parquet(f"{data_root}/odd/prediction_log.parquet").where("breach_probability >= 0.5")
+    assert other.count() == raised.where("not isnan(breach_probability)").select("prediction_id").distinct().count()
+
+
+def test_aligned_runs_keep_all_columns(spark, data_root):
+    runs = spark.read.parquet(f"{data_root}/sf0.001/scenario_runs.parquet").distinct()
+    covered = [row[0] for row in runs.where("scenario_name = 'baseline'").select("queue_name").distinct().collect()]
+    aligned = risk_jobs.align_scenarios(spark, f"{data_root}/sf0.001")
+    assert aligned.columns == runs.columns and len(runs.columns) == 14
+    expected = runs.where(F.col("queue_name").isin(covered))
+    assert aligned.exceptAll(expected).count() == 0 and aligned.count() == expected.count()
 
 
 def test_upsert_rewrites_only_its_dates(spark, tmp_path):
@@ -100,7 +112,8 @@ def test_upsert_rewrites_only_its_dates(spark, tmp_path):
     root = f"{tmp_path}/store"
     (tmp_path / "store").mkdir()
     store.upsert_snapshots(rows(range(5), 1), queues, root)
-    old = {p.name for p in (tmp_path / "store" / "snapshot_date=2024-01-01").iterdir()}
+    first = spark.read.parquet(f"{root}/writes").first().folder
     merged = store.upsert_snapshots(rows(range(3, 8), 2), queues, root)
     assert sorted((r.snapshot_time.day, r.wip) for r in merged.collect()) == [(d + 1, 1 if d < 3 else 2) for d in range(8)]
-    assert {p.name for p in (tmp_path / "store" / "snapshot_date=2024-01-01").iterdir()} == old
+    (second,) = (p for p in (tmp_path / "store" / "rows").iterdir() if p.name != first)
+    assert {p.name[-2:] for p in second.glob("snapshot_date=*")} == {f"{day:02}" for day in range(4, 9)}
