@@ -12,7 +12,7 @@ from queuepulse.session import cut_lineage
 from queuepulse.sources.tables import small_side
 
 TRAINING_ROWS = 20_000  # labelled documents that the classifier is fitted on, at most
-FEATURES = 60_000  # a vector of weights stays below the half megabyte from which Java keeps arrays apart
+FEATURES = 1 << 15  # vectors of weights stay small in the memory of Spark's driver
 SAMPLE_PARTITIONS = 4  # so few that a round of the fit is one stage: their sums go straight to Spark's driver
 STEM_LETTERS = 4
 _TERMS, _FEATURES = "_terms", "_features"
