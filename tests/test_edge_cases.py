@@ -102,7 +102,7 @@ def test_aligned_runs_keep_all_columns(spark, data_root):
     aligned = risk_jobs.align_scenarios(spark, f"{data_root}/sf0.001")
     assert aligned.columns == runs.columns and len(runs.columns) == 14
     expected = runs.where(F.col("queue_name").isin(covered))
-    assert aligned.exceptAll(expected).count() == 0 and aligned.count() == expected.count()
+    assert sorted(map(tuple, aligned.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_upsert_rewrites_only_its_dates(spark, tmp_path):

@@ -15,7 +15,7 @@ from queuepulse.sources import tables
 
 
 def same_rows(a, b):
-    return a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+    return not a.exceptAll(b).take(1) and not b.exceptAll(a).take(1)
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
@@ -30,7 +30,7 @@ def test_refresh_equals_rebuild(spark, data_root, which):
     old = upkeep.feature_snapshots(upkeep.clean_case_events(before, queues), queues).select(*SNAPSHOT_COLUMNS)
     assert same_rows(changed.select(*SNAPSHOT_COLUMNS), rebuilt.exceptAll(old))
     keys = ["queue_name", "snapshot_time"]
-    assert changed.where("is_new").select(*keys).exceptAll(rebuilt.select(*keys).exceptAll(old.select(*keys))).count() == 0
+    assert not changed.where("is_new").select(*keys).exceptAll(rebuilt.select(*keys).exceptAll(old.select(*keys))).take(1)
     assert snapshot_jobs.refresh_late_snapshots(spark, folder, root).isEmpty()
     assert same_rows(upkeep.stored_snapshots(spark, root), rebuilt)
 
