@@ -1,16 +1,15 @@
 """Live queue features from the stream of validated events.
 
 Every five minutes each queue gets features over the trailing hour ``[t-60m, t)``
-of event time: a sliding-window aggregation keyed by queue and window.  Work in
-progress counts distinct arriving cases not completed in the window, from two
-``collect_set`` columns (a stream cannot count distinct values directly).  The
-aggregation runs in complete mode, so each micro-batch carries the whole
-current table; the batch writes it to the snapshot table, the snapshot store
-(latest row per queue) and the keyed-message sink, each replaced per batch.
-
-The continuous form adds a row for every tick of each queue seen so far, from
-the tick after its first event to the tick at or after the latest event,
-filling idle ticks with zeros.
+of event time.  An event changes the twelve windows that hold it, however late it
+arrives.  So each micro-batch stores its events by date, computes the windows that
+it touches anew from the stored events around them, and merges these rows into the
+snapshot table.  The stream itself keeps no windows: between batches it remembers
+each queue's first and last event time, nothing else.
+
+The continuous form has a row for every tick of each queue seen so far, from
+the tick after its first event to the tick at or after the latest event, with zeros
+while the queue is idle.  A batch adds the ticks that the stream has newly reached.
 """
 
 from __future__ import annotations
@@ -20,23 +19,36 @@ from pyspark.sql import functions as F
 
 from queuepulse.functions.columns import (
     MICROS_PER_MINUTE, calendar_columns, ceil_div, complexity_weight_tenths, floor_div,
-    from_micros, micros,
+    from_micros, micros, utc_date,
 )
 from queuepulse.operators.publish import snapshot_messages
+from queuepulse.operators.store import FILES_PER_DATE, read_if_any, read_store, upsert_rows
+from queuepulse.session import is_folder
 from queuepulse.sources.tables import hours_to_micros
-from queuepulse.streaming.runner import run_available
+from queuepulse.streaming.runner import run_available, write_batch
 
 STEP_MINUTES, WINDOW_MINUTES = 5, 60
 LIVE_COLUMNS = ["queue_name", "snapshot_time", "wip_count", "throughput_15m", "throughput_30m",
                 "throughput_60m", "utilization_rate", "time_pressure", "complexity_backlog",
                 "sla_hours", "hour_of_day", "day_of_week", "is_weekend"]
+COUNTED = LIVE_COLUMNS[2:9]  # zero while a queue is idle
+_STEP = STEP_MINUTES * MICROS_PER_MINUTE
 
 
-def window_aggregates(events: DataFrame, queues: DataFrame) -> DataFrame:
-    """Per queue and trailing-hour window: the raw counts behind the live features."""
+def _windows():
+    return F.window("event_time", f"{WINDOW_MINUTES} minutes", f"{STEP_MINUTES} minutes")
+
+
+def touched_windows(events: DataFrame) -> DataFrame:
+    """``queue_name`` and ``window`` of every window that holds one of ``events``, once."""
+    return events.select("queue_name", _windows().alias("window")).distinct()
+
+
+def window_aggregates(events: DataFrame, queues: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per ``wanted`` queue and trailing-hour window: the raw counts behind the live features."""
     conf = F.broadcast(queues.select("queue_name", "sla_hours", "max_agents"))
-    w = F.window("event_time", f"{WINDOW_MINUTES} minutes", f"{STEP_MINUTES} minutes")
-    ev = events.join(conf, "queue_name").withColumn("window", w)
+    ev = events.join(conf, "queue_name").withColumn("window", _windows()).join(
+        wanted, ["queue_name", "window"], "left_semi")
     typ = F.col("event_type")
     end = micros(F.col("window.end"))
     x = micros("event_time")
@@ -56,7 +68,6 @@ def window_aggregates(events: DataFrame, queues: DataFrame) -> DataFrame:
         F.count(F.when((typ == "ARRIVE") & (d >= end) & (d <= end + lead), 1)).alias("pressure"),
         F.sum(F.when(typ == "ARRIVE", complexity_weight_tenths("complexity")).otherwise(0))
         .alias("backlog"),
-        F.min(x).alias("first_us"), F.max(x).alias("last_us"),
         F.max("sla_hours").alias("sla_hours"), F.max("max_agents").alias("max_agents"))
 
 
@@ -78,46 +89,106 @@ def features(agg: DataFrame) -> DataFrame:
         F.col("sla_hours").cast("double").alias("sla_hours"), *calendar_columns(t))
 
 
-def continuous(agg: DataFrame, queues: DataFrame) -> DataFrame:
-    """Live features at every tick of each queue seen so far, zeros while it is idle."""
-    step = STEP_MINUTES * MICROS_PER_MINUTE
-    spans = agg.groupBy("queue_name").agg(F.min("first_us").alias("first_us"))
-    last = agg.agg(F.max("last_us").alias("last_us"))
-    ticks = spans.crossJoin(F.broadcast(last)).select(
-        "queue_name",
-        F.explode(F.sequence(floor_div(F.col("first_us"), step) + F.lit(1),
-                             ceil_div(F.col("last_us"), step))).alias("tick"))
-    grid = ticks.select("queue_name", from_micros(F.col("tick") * F.lit(step)).alias("snapshot_time"))
-    live = features(agg)
-    zero_cols = [c for c in LIVE_COLUMNS if c not in ("queue_name", "snapshot_time", "sla_hours",
-                                                      "hour_of_day", "day_of_week", "is_weekend")]
-    conf = F.broadcast(queues.select("queue_name", F.col("sla_hours").cast("double")
-                                     .alias("_sla")))
-    joined = grid.join(live, ["queue_name", "snapshot_time"], "left").join(conf, "queue_name")
-    t = F.col("snapshot_time")
-    return joined.select(
-        "queue_name", "snapshot_time", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in zero_cols],
-        F.col("_sla").alias("sla_hours"), *calendar_columns(t))
+def _store_events(events: DataFrame, path: str, batch_id: int) -> None:
+    """Keep a batch's events by date; a replayed batch replaces its own."""
+    dated = events.withColumn("event_date", utc_date("event_time")).withColumn("batch_id", F.lit(batch_id))
+    (dated.repartition("event_date", F.pmod(F.xxhash64("case_id"), F.lit(FILES_PER_DATE))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(path))
+
+
+def _events_around(windows: DataFrame, path: str) -> DataFrame:
+    """The stored events of all dates that ``windows`` reach into."""
+    spark = windows.sparkSession
+    dates = windows.select(F.explode(F.array(utc_date("window.start"), utc_date("window.end"))).alias("d")).distinct()
+    folders = [f"{path}/event_date={row.d}" for row in dates.collect()]  # the dates of one batch
+    return spark.read.option("basePath", path).parquet(*[folder for folder in folders if is_folder(spark, folder)])
+
+
+def _merged_spans(events: DataFrame, before: DataFrame | None) -> DataFrame:
+    """First and last event time of every queue seen so far."""
+    x = micros("event_time")
+    spans = events.select("queue_name", x.alias("first_us"), x.alias("last_us"))
+    if before is not None:
+        spans = spans.unionByName(before)
+    return spans.groupBy("queue_name").agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"))
+
+
+def _tick_ranges(spans: DataFrame) -> DataFrame:
+    """``low`` and ``high``: the first and last tick of every queue; the last one is the same for all."""
+    latest = spans.agg(ceil_div(F.max("last_us"), _STEP).alias("high"))
+    return spans.select("queue_name", (floor_div("first_us", _STEP) + 1).alias("low")).crossJoin(F.broadcast(latest))
+
+
+def _new_ticks(ranges: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Ticks inside ``ranges`` that the ranges ``before`` did not have."""
+    def ticks(a, b):
+        return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<long>"))
+
+    low, high = F.col("low"), F.col("high")
+    if before is None:
+        return ranges.select("queue_name", F.explode(ticks(low, high)).alias("tick"))
+    old = before.select("queue_name", F.col("low").alias("old_low"), F.col("high").alias("old_high"))
+    added = F.concat(ticks(low, F.col("old_low") - 1), ticks(F.col("old_high") + 1, high))
+    return ranges.join(old, "queue_name", "left").select("queue_name", F.explode(
+        F.when(F.col("old_low").isNull(), ticks(low, high)).otherwise(added)).alias("tick"))
+
+
+def continuous(ticks: DataFrame, live: DataFrame, queues: DataFrame) -> DataFrame:
+    """The features at each of ``ticks``: the row of ``live``, or zeros where it has none."""
+    conf = F.broadcast(queues.select("queue_name", F.col("sla_hours").cast("double").alias("_sla")))
+    grid = ticks.select("queue_name", from_micros(F.col("tick") * F.lit(_STEP)).alias("snapshot_time"))
+    counts = live.select("queue_name", "snapshot_time", *COUNTED)
+    return grid.join(counts, ["queue_name", "snapshot_time"], "left").join(conf, "queue_name").select(
+        "queue_name", "snapshot_time", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in COUNTED],
+        F.col("_sla").alias("sla_hours"), *calendar_columns(F.col("snapshot_time")))
 
 
 def run_live(spark: SparkSession, events: DataFrame, queues: DataFrame, out_root: str,
              checkpoint: str) -> dict[str, str]:
-    """Consume a stream of validated events; keep the live and continuous snapshot tables."""
+    """Consume a stream of validated events; keep the live and continuous snapshot tables.
+
+    ``snapshots`` and ``continuous`` are read with :func:`live_table`.  ``latest`` and
+    ``messages`` have a folder per batch with the rows that it changed: each queue's
+    newest one, and all as keyed messages.
+    """
     paths = {name: f"{out_root.rstrip('/')}/{name}"
-             for name in ("snapshots", "store", "messages", "continuous")}
+             for name in ("events", "spans", "snapshots", "latest", "messages", "continuous")}
     q = queues.select("queue_name", "sla_hours", "max_agents").persist()
 
-    def on_batch(agg: DataFrame, batch_id: int) -> None:
-        agg.persist()
-        live = features(agg)
-        live.write.mode("overwrite").parquet(paths["snapshots"])
-        latest = live.groupBy("queue_name").agg(
-            F.max_by(F.struct(*LIVE_COLUMNS[1:]), "snapshot_time").alias("s"))
-        latest.select("queue_name", "s.*").write.mode("overwrite").parquet(paths["store"])
-        snapshot_messages(live).write.mode("overwrite").parquet(paths["messages"])
-        continuous(agg, q).write.mode("overwrite").parquet(paths["continuous"])
-        agg.unpersist()
-
-    run_available(window_aggregates(events, q), on_batch, checkpoint, output_mode="complete")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.join(F.broadcast(q), "queue_name", "left_semi").persist()
+        before = read_if_any(spark, f"{paths['spans']}/batch_id={batch_id - 1}")
+        write_batch(_merged_spans(new, before).coalesce(1), paths["spans"], batch_id)
+        if not new.isEmpty():
+            _store_events(new, paths["events"], batch_id)
+            windows = touched_windows(new).persist()
+            changed = features(window_aggregates(_events_around(windows, paths["events"]), q, windows)).persist()
+            upsert_rows(changed, paths["snapshots"])
+            newest = changed.groupBy("queue_name").agg(F.max_by(F.struct(*LIVE_COLUMNS[1:]), "snapshot_time").alias("s"))
+            write_batch(newest.select("queue_name", "s.*"), paths["latest"], batch_id)
+            write_batch(snapshot_messages(changed), paths["messages"], batch_id)
+            ranges = _tick_ranges(spark.read.parquet(f"{paths['spans']}/batch_id={batch_id}"))
+            again = changed.select("queue_name", (micros("snapshot_time") / _STEP).cast("long").alias("tick")).join(
+                ranges, "queue_name").where("tick between low and high").select("queue_name", "tick")
+            reached = _new_ticks(ranges, None if before is None else _tick_ranges(before))
+            ticks = reached.unionByName(again).distinct().persist()
+            first = ticks.agg(F.min("tick")).first()[0]
+            if first is not None:
+                recent = read_store(spark, paths["snapshots"]).where(F.col("snapshot_time") >= from_micros(F.lit(first * _STEP)))
+                upsert_rows(continuous(ticks, recent, q), paths["continuous"])
+            for table in (windows, changed, ticks):
+                table.unpersist()
+        new.unpersist()
+
+    run_available(events, on_batch, checkpoint)
     q.unpersist()
     return paths
+
+
+def live_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the table ``snapshots`` or ``continuous`` that :func:`run_live` keeps."""
+    stored = read_store(spark, path)
+    if stored is None:
+        kinds = ["string", "timestamp"] + ["double"] * (len(LIVE_COLUMNS) - 2)
+        return spark.createDataFrame([], ", ".join(map(" ".join, zip(LIVE_COLUMNS, kinds))))
+    return stored.select(*LIVE_COLUMNS)

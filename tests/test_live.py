@@ -5,7 +5,11 @@ import tempfile
 
 import duckdb
 
+from pyspark.sql import functions as F
+
 from queuepulse.plans import stream_jobs
+from queuepulse.sources import tables
+from queuepulse.streaming import live
 from tests.conftest import assert_same
 
 LIVE_SQL = """
@@ -57,9 +61,9 @@ def test_live_features_match_range_join(spark, data_root):
     con.register("ev", landed)
     con.execute(f"CREATE VIEW work_queues AS SELECT * FROM read_parquet('{folder}/work_queues.parquet')")
     want = con.execute(LIVE_SQL).df()
-    got = spark.read.parquet(paths["snapshots"])
+    got = live.live_table(spark, paths["snapshots"])
     assert_same(got, want, ["queue_name", "snapshot_time"])
-    cont = spark.read.parquet(paths["continuous"]).toPandas()
+    cont = live.live_table(spark, paths["continuous"]).toPandas()
     cont["snapshot_time"] = cont["snapshot_time"].dt.tz_localize("UTC")
     want["snapshot_time"] = want["snapshot_time"].dt.tz_convert("UTC")
     assert not cont.duplicated(["queue_name", "snapshot_time"]).any()
@@ -68,3 +72,22 @@ def test_live_features_match_range_join(spark, data_root):
     idle = cont[~cont.set_index(["queue_name", "snapshot_time"]).index.isin(
         want.set_index(["queue_name", "snapshot_time"]).index)]
     assert (idle[["wip_count", "throughput_60m", "complexity_backlog"]] == 0).all().all()
+
+
+def test_batches_in_any_order_give_the_same_tables(spark, data_root, tmp_path):
+    """Events delivered in parts, the newest first, end in the tables of a single delivery."""
+    folder = os.path.join(data_root, "sf0.001")
+    once = stream_jobs._run_live(spark, folder, f"{tmp_path}/once")
+    landed, queues = spark.read.parquet(f"{tmp_path}/once/ingest/landed").drop("batch_id"), tables.queues(spark, folder)
+    rows = landed.orderBy(F.desc("event_time"), "msg_id").collect()
+    schema, cuts = landed.schema, [0, 40, 41, 90, len(rows)]
+    for low, high in zip(cuts, cuts[1:]):
+        spark.createDataFrame(rows[low:high], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/parts")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/parts")
+        paths = live.run_live(spark, stream, queues, f"{tmp_path}/live", f"{tmp_path}/state")
+    assert len(list((tmp_path / "live" / "spans").glob("batch_id=*"))) == len(cuts) - 1
+    for name in ("snapshots", "continuous"):
+        one, many = (live.live_table(spark, p[name]) for p in (once, paths))
+        assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+    seen = spark.read.parquet(f"{tmp_path}/live/spans/batch_id={len(cuts) - 2}")
+    assert seen.count() == landed.select("queue_name").distinct().count()
