@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuepulse.functions.columns import MICROS_PER_MINUTE, micros, utc_date
+from queuepulse.operators import case_reports
 from queuepulse.operators import cases as case_ops
 from queuepulse.operators import scenarios as scen
 from queuepulse.operators import staffing
@@ -45,6 +46,28 @@ def period_kpis(spark: SparkSession, folder: str, period_hours: int = 8) -> Data
     return case_ops.period_kpis(cases, tables.queues(spark, folder), period_hours)
 
 
+def eventual_breach_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each eight-hour period's arrivals that finished late in the end, per queue."""
+    return case_reports.eventual_breach_rate(case_lifecycle(spark, folder))
+
+
+def agent_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Each agent's completed cases, service time, lateness and share of work outside the home queue."""
+    return case_reports.agent_workload(case_lifecycle(spark, folder), tables.case_events(spark, folder),
+                                       tables.read_table(spark, folder, "agents"), tables.queues(spark, folder))
+
+
+def alert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a missed deadline followed an alert within its horizon, and how soon alerts were acknowledged."""
+    latest = tables.case_events(spark, folder).agg(F.max(micros("event_time"))).first()[0]
+    return case_reports.alert_outcomes(tables.read_table(spark, folder, "alert_log"), case_lifecycle(spark, folder), latest)
+
+
+def measure_queue_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival rate, case mix and service time of each queue, measured from recorded cases."""
+    return case_reports.queue_parameters(cut_lineage(case_lifecycle(spark, folder)), tables.queues(spark, folder))
+
+
 def queue_timeline(spark: SparkSession, folder: str, step_minutes: int = 1) -> DataFrame:
     """Minute-by-minute open, in-service and waiting counts and cumulative outcomes per queue."""
     return case_ops.queue_timeline(case_ops.case_lifecycle(history_events(spark, folder)),
@@ -173,3 +196,52 @@ w AS (SELECT e.* FROM e, b WHERE epoch_us(event_time) BETWEEN hi - 3600000000 AN
 SELECT queue_name, case_id FROM w GROUP BY queue_name, case_id
 HAVING bool_or(event_type = 'ARRIVE') AND NOT bool_or(event_type = 'COMPLETE')
 """
+
+EVENTUAL_BREACH_RATE_SQL = f"""
+WITH cases AS ({CASE_LIFECYCLE_SQL})
+SELECT queue_name, to_timestamp(epoch_us(arrival_time) // 28800000000 * 28800) AS period_start, count(*) AS total_arrivals,
+       count(*) FILTER (WHERE late) AS late_completed, count(*) FILTER (WHERE late) / count(*) AS eventual_breach_rate
+FROM cases GROUP BY 1, 2
+"""
+
+AGENT_WORKLOAD_SQL = f"""
+WITH cases AS ({CASE_LIFECYCLE_SQL}),
+done AS (SELECT DISTINCT trim(queue_name) AS queue_name, trim(case_id) AS case_id, assigned_agent
+         FROM case_event_log WHERE event_type = 'COMPLETE'),
+work AS (SELECT * FROM cases JOIN done USING (queue_name, case_id) WHERE complete_time IS NOT NULL)
+SELECT a.agent_id, a.is_active, count(w.case_id) AS completed, avg(w.service_hours) AS mean_service_hours,
+       avg(CAST(w.late AS INT)) AS late_rate, avg(CAST(w.queue_name <> q.queue_name AS INT)) AS away_rate
+FROM agents a LEFT JOIN work_queues q USING (queue_id) LEFT JOIN work w ON w.assigned_agent = a.agent_id
+GROUP BY a.agent_id, a.is_active
+"""
+
+ALERT_OUTCOMES_SQL = f"""
+WITH cases AS ({CASE_LIFECYCLE_SQL}),
+missed AS (SELECT queue_name, sla_deadline FROM cases WHERE complete_time IS NULL OR complete_time > sla_deadline),
+rated AS (
+    SELECT *, EXISTS (SELECT 1 FROM missed m WHERE m.queue_name = a.queue_name AND m.sla_deadline > a.triggered_at
+                      AND m.sla_deadline <= a.triggered_at + a.horizon_hours * INTERVAL 1 HOUR) AS hit
+    FROM alert_log a
+    WHERE triggered_at + horizon_hours * INTERVAL 1 HOUR <= (SELECT max(event_time) FROM case_event_log))
+SELECT alert_level, horizon_hours, count(*) AS alerts, count(*) FILTER (WHERE hit) AS followed,
+       count(*) FILTER (WHERE hit) / count(*) AS precision, count(*) FILTER (WHERE is_acknowledged) AS acknowledged,
+       median((epoch_us(acknowledged_at) - epoch_us(triggered_at)) / 60000000.0) FILTER (WHERE is_acknowledged) AS median_ack_minutes
+FROM rated GROUP BY alert_level, horizon_hours
+"""
+
+QUEUE_PARAMETERS_SQL = f"""
+WITH cases AS ({CASE_LIFECYCLE_SQL}),
+span AS (SELECT (epoch_us(max(arrival_time)) - epoch_us(min(arrival_time))) / 3600000000.0 AS hours FROM cases),
+weights(complexity, weight) AS (VALUES ('LOW', 0.7), ('MEDIUM', 1.0), ('HIGH', 1.8)),
+scaled AS (SELECT queue_name, case_id, w.complexity,
+                  CASE WHEN service_hours > 0 THEN ln(service_hours * 60 / w.weight) END AS s
+           FROM cases LEFT JOIN weights w USING (complexity))
+SELECT q.queue_name, count(s.case_id) AS cases, count(s.case_id) / nullif(any_value(hours), 0) AS arrival_rate,
+       count(*) FILTER (WHERE complexity = 'LOW') / nullif(count(complexity), 0) AS low_share,
+       count(*) FILTER (WHERE complexity = 'MEDIUM') / nullif(count(complexity), 0) AS medium_share,
+       count(*) FILTER (WHERE complexity = 'HIGH') / nullif(count(complexity), 0) AS high_share,
+       exp(avg(CASE WHEN complexity IS NOT NULL THEN s END)) AS service_minutes,
+       CASE count(CASE WHEN complexity IS NOT NULL THEN s END) WHEN 0 THEN NULL WHEN 1 THEN 0
+            ELSE stddev_samp(CASE WHEN complexity IS NOT NULL THEN s END) END AS service_log_sd
+FROM work_queues q CROSS JOIN span LEFT JOIN scaled s USING (queue_name) GROUP BY q.queue_name
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuepulse.functions.columns import MICROS_PER_HOUR, micros
-from queuepulse.operators import graph, timeseries, upkeep
+from queuepulse.operators import graph, sampling, timeseries, upkeep
 from queuepulse.operators.features import FEATURE_COLUMNS
 from queuepulse.operators.stability import psi_report, unpivot_features
 from queuepulse.plans.common import snapshots
@@ -62,6 +62,19 @@ def label_profile(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.label_profile(snapshots(spark, folder))
 
 
+def label_difficulty(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Training snapshots graded easy, medium or hard from their breach labels alone.
+
+    Written as a table; the number of rows per grade is written beside it as
+    ``label_difficulty_counts``.
+    """
+    path = output_path(spark, "label_difficulty", out_dir)
+    sampling.label_difficulty(snapshots(spark, folder)).write.mode("overwrite").parquet(path)
+    graded = spark.read.parquet(path)
+    graded.groupBy("difficulty").count().coalesce(1).write.mode("overwrite").parquet(f"{path}_counts")
+    return graded
+
+
 def training_rows(spark: SparkSession, folder: str, queues: list[str] | None = None,
                   min_rows: int = 200) -> DataFrame:
     """Labelled snapshot rows of the chosen queues that have enough rows to train on."""
@@ -203,3 +216,12 @@ l AS (SELECT queue_name, snapshot_time, breach_label, count(*) OVER (PARTITION B
       FROM snap WHERE breach_label IS NOT NULL)
 SELECT queue_name, snapshot_time, breach_label FROM l WHERE n >= 200
 """
+
+LABEL_DIFFICULTY_SQL = f"""
+WITH {_SNAP},
+l AS (SELECT queue_name, snapshot_time, breach_label, avg(breach_label) OVER (PARTITION BY queue_name) AS breach_rate
+      FROM snap WHERE breach_label IS NOT NULL)
+SELECT *, CASE WHEN breach_label = 0 AND breach_rate < 0.3 THEN 'easy'
+               WHEN breach_label = 1 AND breach_rate < 0.15 THEN 'hard' ELSE 'medium' END AS difficulty
+FROM l
+"""

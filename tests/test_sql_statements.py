@@ -16,6 +16,11 @@ CASES = [
     (snapshot_jobs.walk_forward_folds, snapshot_jobs.WALK_FORWARD_FOLDS_SQL,
      ["queue_name", "fold", "snapshot_time"]),
     (snapshot_jobs.label_profile, snapshot_jobs.LABEL_PROFILE_SQL, ["queue_name"]),
+    (snapshot_jobs.label_difficulty, snapshot_jobs.LABEL_DIFFICULTY_SQL, ["queue_name", "snapshot_time"]),
+    (case_jobs.eventual_breach_rate, case_jobs.EVENTUAL_BREACH_RATE_SQL, ["queue_name", "period_start"]),
+    (case_jobs.agent_workload, case_jobs.AGENT_WORKLOAD_SQL, ["agent_id"]),
+    (case_jobs.alert_outcomes, case_jobs.ALERT_OUTCOMES_SQL, ["alert_level", "horizon_hours"]),
+    (case_jobs.measure_queue_parameters, case_jobs.QUEUE_PARAMETERS_SQL, ["queue_name"]),
     (snapshot_jobs.training_rows, snapshot_jobs.TRAINING_ROWS_SQL, ["queue_name", "snapshot_time"]),
 ]
 
