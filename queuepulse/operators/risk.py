@@ -1,9 +1,8 @@
 """Risk statistics over recorded what-if scenario runs.
 
 A run row is one simulated run of one scenario for one queue.  Every statistic
-is a grouped aggregate over (scenario, queue[, metric]); exact percentiles use
-Spark's ``percentile`` aggregate (linear interpolation), which combines
-value counts map-side before the shuffle.  The rank test groups pooled values by
+is a grouped aggregate over (scenario, queue[, metric]); percentiles are exact (linear
+interpolation), and no task holds the values of a large group.  The rank test groups pooled values by
 (scenario, queue, metric, value) first, so its window runs over distinct values.
 """
 
@@ -19,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from queuepulse.functions.columns import round_to
+from queuepulse.operators.selection import summarise
 from queuepulse.sources.tables import small_side
 
 RUN_METRICS = ["breach_rate", "avg_wait_time_hours", "p95_wait_time_hours", "utilization",
@@ -28,6 +28,7 @@ COMPARED_METRICS = ["breach_rate", "avg_wait_time_hours", "sla_compliance_rate"]
 HIGHER_IS_BETTER = ["throughput_per_hour", "sla_compliance_rate"]
 PERCENTILES = [0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99]
 BASELINE = "baseline"
+GROUP = ["scenario_name", "queue_name"]
 
 
 def unique_runs(runs: DataFrame) -> DataFrame:
@@ -43,27 +44,13 @@ def long_metrics(runs: DataFrame, metrics: list[str] | None = None) -> DataFrame
     return cast.unpivot(["scenario_name", "queue_name", "run_id"], metrics, "metric", "value")
 
 
-def percentiles(value, levels, exact: bool = True):
-    """Linear-interpolation percentiles (exact), or bounded-memory approximate ones."""
-    arr = F.array(*[F.lit(float(q)) for q in levels]) if isinstance(levels, (list, tuple)) \
-        else F.lit(float(levels))
-    if exact:
-        return F.percentile(value, arr)
-    return F.percentile_approx(value, arr, F.lit(100000))
-
-
-def risk_distribution(runs: DataFrame, digits: int = 6, exact: bool = True) -> DataFrame:
-    """n, mean, sample sd, percentiles, range and a normal 95% interval per scenario, queue, metric.
-
-    Exact percentiles keep each group's values in memory; ``exact=False``
-    switches to a bounded-memory approximation for very large groups.
-    """
-    long = long_metrics(runs)
-    stats = long.groupBy("scenario_name", "queue_name", "metric").agg(
+def risk_distribution(runs: DataFrame, digits: int = 6) -> DataFrame:
+    """n, mean, sample sd, percentiles, range and a normal 95% interval per scenario, queue, metric."""
+    stats = summarise(
+        long_metrics(runs), ["scenario_name", "queue_name", "metric"], {"value": PERCENTILES},
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.coalesce(F.stddev_samp("value"), F.lit(0.0)).alias("sd"),
-        percentiles(F.col("value"), PERCENTILES, exact).alias("q"),
         F.min("value").alias("min"),
         F.max("value").alias("max"))
     half = F.lit(1.96) * F.col("sd") / F.sqrt(F.col("n").cast("double"))
@@ -71,7 +58,7 @@ def risk_distribution(runs: DataFrame, digits: int = 6, exact: bool = True) -> D
     return stats.select(
         "scenario_name", "queue_name", "metric", F.col("n").cast("long").alias("n"),
         round_to("mean", digits).alias("mean"), round_to("sd", digits).alias("sd"),
-        *[round_to(F.col("q")[i], digits).alias(name) for i, name in enumerate(names)],
+        *[round_to(F.col("value_q")[i], digits).alias(name) for i, name in enumerate(names)],
         round_to("min", digits).alias("min"), round_to("max", digits).alias("max"),
         round_to(F.col("mean") - half, digits).alias("ci_low"),
         round_to(F.col("mean") + half, digits).alias("ci_high"))
@@ -112,8 +99,7 @@ def compare_to_baseline(runs: DataFrame, baseline: str = BASELINE, min_runs: int
         F.sum("c1").alias("n1"), F.sum("c0").alias("n0"),
         F.sum(F.col("c1") * F.col("mid")).alias("r1"),
         F.sum(F.pow(t.cast("double"), 3) - t).alias("ties"))
-    medians = (long.groupBy("scenario_name", "queue_name", "metric")
-               .agg(F.median("value").alias("med")))
+    medians = summarise(long, keys, {"value": [0.5]}).select(*keys, F.col("value_q")[0].alias("med"))
     base_med = medians.where(F.col("scenario_name") == baseline).select(
         "queue_name", "metric", F.col("med").alias("base_med"))
     n1, n0 = F.col("n1").cast("double"), F.col("n0").cast("double")
@@ -138,16 +124,16 @@ def compare_to_baseline(runs: DataFrame, baseline: str = BASELINE, min_runs: int
                F.when(good, "BETTER").otherwise("WORSE")).otherwise("NEUTRAL"))
 
 
-def value_at_risk(runs: DataFrame, confidence: float = 0.95, exact: bool = True) -> DataFrame:
+def value_at_risk(runs: DataFrame, confidence: float = 0.95) -> DataFrame:
     """The ``confidence`` percentile of breach_rate per scenario and queue, 4 decimals."""
-    return runs.groupBy("scenario_name", "queue_name").agg(
-        round_to(percentiles(F.col("breach_rate"), confidence, exact), 4).alias("var"))
+    return summarise(runs, GROUP, {"breach_rate": [confidence]}).select(
+        *GROUP, round_to(F.col("breach_rate_q")[0], 4).alias("var"))
 
 
 def median_breach(runs: DataFrame) -> DataFrame:
     """Median breach_rate per scenario and queue."""
-    return runs.groupBy("scenario_name", "queue_name").agg(
-        F.median("breach_rate").alias("median_breach"))
+    return summarise(runs, GROUP, {"breach_rate": [0.5]}).select(
+        *GROUP, F.col("breach_rate_q")[0].alias("median_breach"))
 
 
 def rank_scenarios(runs: DataFrame) -> DataFrame:
@@ -166,9 +152,8 @@ def tail_risk(runs: DataFrame, ranking: DataFrame, baseline: str = BASELINE,
     Group statistics and the ranking are stacked into one frame and reduced by a
     single global aggregate, so no single-row frames are joined.
     """
-    groups = runs.groupBy("scenario_name", "queue_name").agg(
-        F.percentile("breach_rate", F.lit(0.9)).alias("p90"),
-        F.sum("breach_rate").alias("total"), F.count("breach_rate").alias("cnt"))
+    groups = summarise(runs, GROUP, {"breach_rate": [0.9]}, F.sum("breach_rate").alias("total"),
+                       F.count("breach_rate").alias("cnt")).withColumn("p90", F.col("breach_rate_q")[0])
     at_risk = F.when((F.col("scenario_name") == baseline) & (F.col("p90") > threshold),
                      F.col("queue_name"))
     stacked = (groups.select("p90", "total", "cnt", at_risk.alias("risky"),
@@ -190,19 +175,13 @@ def tail_risk(runs: DataFrame, ranking: DataFrame, baseline: str = BASELINE,
         F.max_by("scenario", "rank").alias("worst_scenario"))
 
 
-def risk_table(runs: DataFrame, exact: bool = True) -> DataFrame:
+def risk_table(runs: DataFrame) -> DataFrame:
     """Breach-rate percentiles, median utilization (percent) and median throughput per scenario, queue."""
-    stats = runs.groupBy("scenario_name", "queue_name").agg(
-        percentiles(F.col("breach_rate"), [0.1, 0.5, 0.9], exact).alias("b"),
-        percentiles(F.col("utilization"), 0.5, exact).alias("u"),
-        percentiles(F.col("throughput_per_hour"), 0.5, exact).alias("t"))
+    stats = summarise(runs, GROUP, {"breach_rate": [0.1, 0.5, 0.9], "utilization": [0.5], "throughput_per_hour": [0.5]})
     return stats.select(
-        "scenario_name", "queue_name",
-        round_to(F.col("b")[0] * 100, 1).alias("breach_p10_pct"),
-        round_to(F.col("b")[1] * 100, 1).alias("breach_p50_pct"),
-        round_to(F.col("b")[2] * 100, 1).alias("breach_p90_pct"),
-        round_to(F.col("u") * 100, 1).alias("utilization_p50_pct"),
-        round_to("t", 1).alias("throughput_p50"))
+        *GROUP, *[round_to(F.col("breach_rate_q")[i] * 100, 1).alias(f"breach_{name}_pct") for i, name in enumerate(("p10", "p50", "p90"))],
+        round_to(F.col("utilization_q")[0] * 100, 1).alias("utilization_p50_pct"),
+        round_to(F.col("throughput_per_hour_q")[0], 1).alias("throughput_p50"))
 
 
 def risk_matrix(runs: DataFrame, scenario_names: list[str]) -> DataFrame:
@@ -240,10 +219,9 @@ def score_plans(runs: DataFrame, params: DataFrame, queues: DataFrame,
     queue of the queue dimension); the change of a queue is its scenario agents
     minus its default agents.
     """
-    per_queue = runs.groupBy("scenario_name", "queue_name").agg(
-        F.avg("breach_rate").alias("b"), F.avg("throughput_per_hour").alias("t"),
-        F.avg("utilization").alias("u"), F.avg("sla_compliance_rate").alias("c"),
-        F.median("breach_rate").alias("med"))
+    per_queue = summarise(
+        runs, GROUP, {"breach_rate": [0.5]}, F.avg("breach_rate").alias("b"), F.avg("throughput_per_hour").alias("t"),
+        F.avg("utilization").alias("u"), F.avg("sla_compliance_rate").alias("c")).withColumn("med", F.col("breach_rate_q")[0])
     per = per_queue.groupBy("scenario_name").agg(
         F.avg("b").alias("breach"), F.avg("u").alias("util"), F.avg("c").alias("compliance"),
         F.sum("t").alias("throughput"), F.max("med").alias("max_median"))
