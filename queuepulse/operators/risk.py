@@ -18,6 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from queuepulse.functions.columns import round_to
+from queuepulse.operators.ranking import totals_below
 from queuepulse.operators.selection import summarise
 from queuepulse.sources.tables import small_side
 
@@ -75,8 +76,8 @@ def compare_to_baseline(runs: DataFrame, baseline: str = BASELINE, min_runs: int
 
     The baseline sample of a queue is paired with every other scenario of that
     queue (a replication by the number of scenarios).  Values are first counted
-    per (scenario, queue, metric, value, side); mid-ranks come from a running
-    sum over those distinct values.  The normal approximation uses the tie
+    per (scenario, queue, metric, value, side); mid-ranks come from
+    running sums over ranges of those distinct values.  The normal approximation uses the tie
     correction and no continuity correction.
     """
     long = long_metrics(runs, COMPARED_METRICS)
@@ -90,11 +91,11 @@ def compare_to_baseline(runs: DataFrame, baseline: str = BASELINE, min_runs: int
     keys = ["scenario_name", "queue_name", "metric"]
     counts = pooled.groupBy(*keys, "value").agg(
         F.sum("s").alias("c1"), F.sum(F.lit(1) - F.col("s")).alias("c0"))
-    w = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    t = F.col("c1") + F.col("c0")
-    ranked = counts.select(*keys, "value", "c1", "c0",
-                           (F.coalesce(F.sum(t).over(w), F.lit(0)) + (t + 1) / 2.0).alias("mid"))
     t = F.col("c1") + F.col("c0")
+    # Any value on a scale from 0 to 1, in order; nulls come first.
+    place = F.coalesce(F.floor(512 * (1 + F.col("value") / (1 + F.abs("value")))), F.lit(-1))
+    ranked = totals_below(counts, keys, "value", ["c1", "c0"], place).withColumn(
+        "mid", F.col("below_c1") + F.col("below_c0") + (t + 1) / 2.0)
     sums = ranked.groupBy(*keys).agg(
         F.sum("c1").alias("n1"), F.sum("c0").alias("n0"),
         F.sum(F.col("c1") * F.col("mid")).alias("r1"),
