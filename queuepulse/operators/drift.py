@@ -2,10 +2,10 @@
 
 Both detectors are sequential per queue: a Page-Hinkley test for upward drift
 and an adaptive window (ADWIN) that drops its older part when the means of its
-two parts differ by more than a Hoeffding-style bound.  They run as grouped
-pandas functions: ``applyInPandas`` per queue in batch, and
-``applyInPandasWithState`` on a stream, where the detector state is kept per
-queue across micro-batches and restored from the checkpoint on restart.
+two parts differ by more than a Hoeffding-style bound.  In batch, they pass over each
+queue's errors in time order and hold a batch of rows and the detector, never the
+queue's history.  On a stream, ``applyInPandasWithState`` keeps the detector state per
+queue across micro-batches and restores it from the checkpoint on restart.
 """
 
 from __future__ import annotations
@@ -89,8 +89,18 @@ def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values(["observed_at", "error_id"], kind="mergesort")
 
 
-def _page_hinkley_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    return _page_hinkley_rows(pdf, PageHinkley())
+def _in_time_order(errors: DataFrame, schema: str, start, fired) -> DataFrame:
+    """``fired(rows, *start())`` over each queue's errors in time order; its detectors go on from part to part."""
+    def run(batches):
+        queue, detectors = None, start()
+        for pdf in batches:
+            for name, rows in pdf.groupby("queue_name", sort=False):
+                if name != queue:
+                    queue, detectors = name, start()
+                yield fired(rows, *detectors)
+
+    order = ["queue_name", "observed_at", "error_id"]
+    return errors.repartition("queue_name").sortWithinPartitions(*order).mapInPandas(run, schema)
 
 
 def _page_hinkley_stateful(key: tuple, batches: Iterator[pd.DataFrame],
@@ -111,8 +121,8 @@ def _page_hinkley_rows(pdf: pd.DataFrame, det: PageHinkley) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["queue_name", "error_id", "observed_at", "statistic", "n"])
 
 
-def _adwin_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    det, out = AdaptiveWindow(), []
+def _adwin_rows(pdf: pd.DataFrame, det: AdaptiveWindow) -> pd.DataFrame:
+    out = []
     for r in _ordered(pdf).itertuples(index=False):
         hit = det.update(float(r.abs_error))
         if hit is not None:
@@ -122,7 +132,7 @@ def _adwin_group(pdf: pd.DataFrame) -> pd.DataFrame:
                                       "window_after"])
 
 
-def _monitor_rows(pdf: pd.DataFrame, ph: PageHinkley, aw: AdaptiveWindow) -> list[tuple]:
+def _monitor_rows(pdf: pd.DataFrame, ph: PageHinkley, aw: AdaptiveWindow) -> pd.DataFrame:
     out = []
     for r in _ordered(pdf).itertuples(index=False):
         x = float(r.abs_error)
@@ -134,24 +144,19 @@ def _monitor_rows(pdf: pd.DataFrame, ph: PageHinkley, aw: AdaptiveWindow) -> lis
             else:
                 out.append((r.queue_name, r.error_id, r.observed_at, "adwin", abs(hit[1] - hit[2])))
             ph.reset()
-    return out
-
-
-def _monitor_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = _monitor_rows(pdf, PageHinkley(), AdaptiveWindow())
-    return pd.DataFrame(rows, columns=["queue_name", "error_id", "detected_at", "detector", "score"])
+    return pd.DataFrame(out, columns=["queue_name", "error_id", "detected_at", "detector", "score"])
 
 
 def page_hinkley(errors: DataFrame) -> DataFrame:
-    return errors.groupBy("queue_name").applyInPandas(_page_hinkley_group, PH_SCHEMA)
+    return _in_time_order(errors, PH_SCHEMA, lambda: (PageHinkley(),), _page_hinkley_rows)
 
 
 def adaptive_window(errors: DataFrame) -> DataFrame:
-    return errors.groupBy("queue_name").applyInPandas(_adwin_group, ADWIN_SCHEMA)
+    return _in_time_order(errors, ADWIN_SCHEMA, lambda: (AdaptiveWindow(),), _adwin_rows)
 
 
 def drift_monitor(errors: DataFrame) -> DataFrame:
-    return errors.groupBy("queue_name").applyInPandas(_monitor_group, MONITOR_SCHEMA)
+    return _in_time_order(errors, MONITOR_SCHEMA, lambda: (PageHinkley(), AdaptiveWindow()), _monitor_rows)
 
 
 def _monitor_stateful(key: tuple, batches: Iterator[pd.DataFrame],
@@ -164,7 +169,7 @@ def _monitor_stateful(key: tuple, batches: Iterator[pd.DataFrame],
     pdf = pd.concat(list(batches), ignore_index=True)
     rows = _monitor_rows(pdf, ph, aw)
     state.update((ph.n, ph.mean, ph.total, ph.low, [float(v) for v in aw.values]))
-    yield pd.DataFrame(rows, columns=["queue_name", "error_id", "detected_at", "detector", "score"])
+    yield rows
 
 
 def drift_monitor_stream(errors: DataFrame) -> DataFrame:

@@ -37,14 +37,10 @@ def lagged_correlations(snapshots: DataFrame, queue_names: list[str], lag: int =
     vec = VectorAssembler(inputCols=cols + [f"y{c}" for c in cols], outputCol="v",
                           handleInvalid="skip").transform(paired).select("v")
     matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
-    q = len(names)
-    rows = []
-    for i in range(q):
-        for j in range(q):
-            s = float(matrix[i, q + j])
-            if i != j and s == s:
-                rows.append((names[i], names[j], s))
-    return spark.createDataFrame(rows, "src string, dst string, score double")
+    later_half = matrix[:len(names), len(names):].tolist()  # a row per queue
+    scores = spark.createDataFrame(list(zip(names, later_half)), "src string, scores array<double>")
+    return scores.select("src", F.posexplode("scores").alias("i", "score")).select(
+        "src", F.get(F.array(*map(F.lit, names)), F.col("i")).alias("dst"), "score").where("src != dst and not isnan(score)")
 
 
 def top_k_edges(scores: DataFrame, k: int = 3) -> DataFrame:
