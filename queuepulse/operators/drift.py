@@ -97,7 +97,9 @@ def _in_time_order(errors: DataFrame, schema: str, start, fired) -> DataFrame:
             for name, rows in pdf.groupby("queue_name", sort=False):
                 if name != queue:
                     queue, detectors = name, start()
-                yield fired(rows, *detectors)
+                found = fired(rows, *detectors)
+                if len(found):
+                    yield found
 
     order = ["queue_name", "observed_at", "error_id"]
     return errors.repartition("queue_name").sortWithinPartitions(*order).mapInPandas(run, schema)
