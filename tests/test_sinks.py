@@ -56,3 +56,13 @@ def test_stream_dedup_and_lateness(spark, data_root):
     rep = report.toPandas()
     assert int(rep["input_rows"].sum()) == tables.event_messages(spark, folder).count()
     assert (rep["dropped_rows"] >= 0).all()
+
+
+def test_stream_dedup_keeps_the_first_delivery_received(spark, tmp_path):
+    """Also if the table holds a later one before it; the messages are made up for the test."""
+    rows = [(2, '{"event_id": "a"}', "2026-02-23 10:02:00"), (1, '{"event_id": "a"}', "2026-02-23 10:00:00"),
+            (3, '{"event_id": "b"}', "2026-02-23 10:01:00"), (4, "no json", "2026-02-24 09:00:00")]
+    spark.createDataFrame(rows, "msg_id long, payload string, received_at string").withColumn(
+        "received_at", F.to_timestamp("received_at")).coalesce(1).write.parquet(f"{tmp_path}/event_messages.parquet")
+    kept = stream_jobs.stream_dedup_events(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert sorted((r.msg_id, r.event_id) for r in kept) == [(1, "a"), (3, "b")]
