@@ -1,8 +1,8 @@
 """Live queue features from the stream of validated events.
 
 Every five minutes each queue gets features over the trailing hour ``[t-60m, t)``
-of event time.  An event changes the twelve windows that hold it, however late it
-arrives.  So each micro-batch stores its events by date, computes the windows that
+of event time.  An event changes the twelve ticks whose hour holds it, however late it
+arrives.  So each micro-batch stores its events by date, computes the ticks that
 it touches anew from the stored events around them, and merges these rows into the
 snapshot table.  The stream itself keeps no windows: between batches it remembers
 each queue's first and last event time, nothing else.
@@ -33,48 +33,76 @@ LIVE_COLUMNS = ["queue_name", "snapshot_time", "wip_count", "throughput_15m", "t
                 "sla_hours", "hour_of_day", "day_of_week", "is_weekend"]
 COUNTED = LIVE_COLUMNS[2:9]  # zero while a queue is idle
 _STEP = STEP_MINUTES * MICROS_PER_MINUTE
+_PANES = WINDOW_MINUTES // STEP_MINUTES
 
 
-def _windows():
-    return F.window("event_time", f"{WINDOW_MINUTES} minutes", f"{STEP_MINUTES} minutes")
+def _ticks(low, high) -> F.Column:
+    """The ticks from ``low`` to ``high``, both included; none if ``low`` is larger."""
+    return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<long>"))
 
 
-def touched_windows(events: DataFrame) -> DataFrame:
-    """``queue_name`` and ``window`` of every window that holds one of ``events``, once."""
-    return events.select("queue_name", _windows().alias("window")).distinct()
+def _ticks_after(pane) -> F.Column:
+    """The ticks whose trailing hour holds the five minutes ``pane``."""
+    return F.sequence(pane + 1, pane + _PANES)
+
+
+def touched_ticks(events: DataFrame) -> DataFrame:
+    """``queue_name`` and ``tick`` of every trailing hour that holds one of ``events``, once."""
+    panes = events.select("queue_name", floor_div(micros("event_time"), _STEP).alias("pane")).distinct()
+    return panes.select("queue_name", F.explode(_ticks_after(F.col("pane"))).alias("tick")).distinct()
+
+
+def _open_cases(events: DataFrame) -> DataFrame:
+    """Per queue and tick: how many cases arrived in the trailing hour and were not completed in it."""
+    panes = lambda kind: F.collect_set(F.when(F.col("event_type") == kind, F.col("pane")))
+    ticks = lambda panes: F.flatten(F.transform(panes, _ticks_after))
+    cases = events.where("case_id is not null and event_type in ('ARRIVE', 'COMPLETE')").groupBy("queue_name", "case_id").agg(
+        panes("ARRIVE").alias("arrived"), panes("COMPLETE").alias("completed"))
+    return cases.select("queue_name", F.explode(F.array_except(ticks("arrived"), ticks("completed"))).alias("tick")).groupBy(
+        "queue_name", "tick").agg(F.count(F.lit(1)).alias("wip"))
+
+
+def _pressing_arrivals(events: DataFrame) -> DataFrame:
+    """Per queue and tick: arrivals of the trailing hour whose deadline is less than a fifth of the SLA ahead."""
+    due, lead = micros("sla_deadline"), hours_to_micros(F.col("sla_hours") * F.lit(0.2))
+    near = events.where(F.col("event_type") == "ARRIVE").select(
+        "queue_name", "pane", ceil_div(due - lead, _STEP).alias("low"), floor_div(due, _STEP).alias("high")).where("low is not null")
+    ticks = _ticks(F.greatest("low", F.col("pane") + 1), F.least("high", F.col("pane") + _PANES))
+    return near.select("queue_name", F.explode(ticks).alias("tick")).groupBy("queue_name", "tick").agg(
+        F.count(F.lit(1)).alias("pressure"))
 
 
 def window_aggregates(events: DataFrame, queues: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per ``wanted`` queue and trailing-hour window: the raw counts behind the live features."""
+    """Per ``wanted`` queue and tick: the raw counts of the trailing hour behind the live features.
+
+    Events are counted per five minutes first, so that a trailing hour adds up twelve
+    counts however many events it holds.
+    """
     conf = F.broadcast(queues.select("queue_name", "sla_hours", "max_agents"))
-    ev = events.join(conf, "queue_name").withColumn("window", _windows()).join(
-        wanted, ["queue_name", "window"], "left_semi")
+    ev = events.where("event_time is not null").join(conf, "queue_name").withColumn("pane", floor_div(micros("event_time"), _STEP))
     typ = F.col("event_type")
-    end = micros(F.col("window.end"))
-    x = micros("event_time")
-    d = micros("sla_deadline")
-    lead = hours_to_micros(F.col("sla_hours") * F.lit(0.2))
+    panes = ev.groupBy("queue_name", "pane").agg(
+        F.count(F.when(typ == "COMPLETE", 1)).alias("completes"), F.count(F.when(typ == "START", 1)).alias("starts"),
+        F.sum(F.when(typ == "ARRIVE", complexity_weight_tenths("complexity")).otherwise(0)).alias("backlog"),
+        F.max("sla_hours").alias("sla_hours"), F.max("max_agents").alias("max_agents"))
 
     def completes_since(minutes):
-        return F.count(F.when((typ == "COMPLETE") & (x >= end - F.lit(minutes * MICROS_PER_MINUTE)),
-                              1))
-
-    return ev.groupBy("queue_name", "window").agg(
-        F.collect_set(F.when(typ == "ARRIVE", F.col("case_id"))).alias("arrived"),
-        F.collect_set(F.when(typ == "COMPLETE", F.col("case_id"))).alias("completed"),
-        completes_since(15).alias("c15"), completes_since(30).alias("c30"),
-        F.count(F.when(typ == "COMPLETE", 1)).alias("c60"),
-        F.count(F.when(typ == "START", 1)).alias("starts"),
-        F.count(F.when((typ == "ARRIVE") & (d >= end) & (d <= end + lead), 1)).alias("pressure"),
-        F.sum(F.when(typ == "ARRIVE", complexity_weight_tenths("complexity")).otherwise(0))
-        .alias("backlog"),
+        recent = F.col("tick") - F.col("pane") <= minutes // STEP_MINUTES
+        return F.when(recent, F.col("completes")).otherwise(0).alias(f"c{minutes}")
+
+    counts = panes.withColumn("tick", F.explode(_ticks_after(F.col("pane")))).select(
+        "queue_name", "tick", *[completes_since(m) for m in (15, 30, 60)], "starts", "backlog", "sla_hours", "max_agents")
+    for more in (_open_cases(ev), _pressing_arrivals(ev)):
+        counts = counts.unionByName(more, allowMissingColumns=True)
+    return counts.join(wanted, ["queue_name", "tick"], "left_semi").groupBy("queue_name", "tick").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("c15", "c30", "c60", "starts", "backlog", "wip", "pressure")],
         F.max("sla_hours").alias("sla_hours"), F.max("max_agents").alias("max_agents"))
 
 
 def features(agg: DataFrame) -> DataFrame:
-    """Live feature rows from window aggregates (one row per queue and window end)."""
-    wip = F.size(F.array_except("arrived", "completed")).cast("double")
-    t = F.col("window.end")
+    """Live feature rows from the counts of :func:`window_aggregates`."""
+    wip = F.col("wip").cast("double")
+    t = from_micros(F.col("tick") * F.lit(_STEP))
     util = F.when(F.col("max_agents") == 0, F.lit(0.0)).otherwise(
         F.round(F.least(F.lit(1.0), F.col("starts") / F.col("max_agents")), 4))
     return agg.select(
@@ -96,10 +124,11 @@ def _store_events(events: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(path))
 
 
-def _events_around(windows: DataFrame, path: str) -> DataFrame:
-    """The stored events of all dates that ``windows`` reach into."""
-    spark = windows.sparkSession
-    dates = windows.select(F.explode(F.array(utc_date("window.start"), utc_date("window.end"))).alias("d")).distinct()
+def _events_around(ticks: DataFrame, path: str) -> DataFrame:
+    """The stored events of all dates that the trailing hours of ``ticks`` reach into."""
+    spark = ticks.sparkSession
+    ends = [utc_date(from_micros((F.col("tick") - back) * F.lit(_STEP))) for back in (_PANES, 0)]
+    dates = ticks.select(F.explode(F.array(*ends)).alias("d")).distinct()
     folders = [f"{path}/event_date={row.d}" for row in dates.collect()]  # the dates of one batch
     return spark.read.option("basePath", path).parquet(*[folder for folder in folders if is_folder(spark, folder)])
 
@@ -121,16 +150,13 @@ def _tick_ranges(spans: DataFrame) -> DataFrame:
 
 def _new_ticks(ranges: DataFrame, before: DataFrame | None) -> DataFrame:
     """Ticks inside ``ranges`` that the ranges ``before`` did not have."""
-    def ticks(a, b):
-        return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<long>"))
-
     low, high = F.col("low"), F.col("high")
     if before is None:
-        return ranges.select("queue_name", F.explode(ticks(low, high)).alias("tick"))
+        return ranges.select("queue_name", F.explode(_ticks(low, high)).alias("tick"))
     old = before.select("queue_name", F.col("low").alias("old_low"), F.col("high").alias("old_high"))
-    added = F.concat(ticks(low, F.col("old_low") - 1), ticks(F.col("old_high") + 1, high))
+    added = F.concat(_ticks(low, F.col("old_low") - 1), _ticks(F.col("old_high") + 1, high))
     return ranges.join(old, "queue_name", "left").select("queue_name", F.explode(
-        F.when(F.col("old_low").isNull(), ticks(low, high)).otherwise(added)).alias("tick"))
+        F.when(F.col("old_low").isNull(), _ticks(low, high)).otherwise(added)).alias("tick"))
 
 
 def continuous(ticks: DataFrame, live: DataFrame, queues: DataFrame) -> DataFrame:
@@ -161,8 +187,8 @@ def run_live(spark: SparkSession, events: DataFrame, queues: DataFrame, out_root
         write_batch(_merged_spans(new, before).coalesce(1), paths["spans"], batch_id)
         if not new.isEmpty():
             _store_events(new, paths["events"], batch_id)
-            windows = touched_windows(new).persist()
-            changed = features(window_aggregates(_events_around(windows, paths["events"]), q, windows)).persist()
+            touched = touched_ticks(new).persist()
+            changed = features(window_aggregates(_events_around(touched, paths["events"]), q, touched)).persist()
             upsert_rows(changed, paths["snapshots"])
             newest = changed.groupBy("queue_name").agg(F.max_by(F.struct(*LIVE_COLUMNS[1:]), "snapshot_time").alias("s"))
             write_batch(newest.select("queue_name", "s.*"), paths["latest"], batch_id)
@@ -176,7 +202,7 @@ def run_live(spark: SparkSession, events: DataFrame, queues: DataFrame, out_root
             if first is not None:
                 recent = read_store(spark, paths["snapshots"]).where(F.col("snapshot_time") >= from_micros(F.lit(first * _STEP)))
                 upsert_rows(continuous(ticks, recent, q), paths["continuous"])
-            for table in (windows, changed, ticks):
+            for table in (touched, changed, ticks):
                 table.unpersist()
         new.unpersist()
 

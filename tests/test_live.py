@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import duckdb
 
@@ -91,3 +92,20 @@ def test_batches_in_any_order_give_the_same_tables(spark, data_root, tmp_path):
         assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
     seen = spark.read.parquet(f"{tmp_path}/live/spans/batch_id={len(cuts) - 2}")
     assert seen.count() == landed.select("queue_name").distinct().count()
+
+
+def test_trailing_hours_add_up_counts_instead_of_copying_events(spark):
+    """Made-up events: case b completes, case c completes only after a's and c's arrivals have left the hour."""
+    at = lambda minutes: datetime(2024, 1, 1) + timedelta(minutes=minutes)
+    events = spark.createDataFrame(
+        [("q", case, kind, at(m), "LOW", at(due)) for case, kind, m, due in [
+            ("a", "ARRIVE", 0, 62), ("b", "ARRIVE", 3, 500), ("c", "ARRIVE", 4, 500), ("b", "COMPLETE", 5, 500), ("c", "COMPLETE", 66, 500)]],
+        "queue_name string, case_id string, event_type string, event_time timestamp, complexity string, sla_deadline timestamp")
+    queues = spark.createDataFrame([("q", 1.0, 2)], "queue_name string, sla_hours double, max_agents int")
+    counts = live.window_aggregates(events, queues, live.touched_ticks(events))
+    rows = {r.snapshot_time: r for r in live.features(counts).collect()}
+    assert set(rows) == {at(m) for m in range(5, 126, 5)}
+    assert [rows[at(m)].wip_count for m in (5, 10, 60, 65, 70)] == [3, 2, 2, 0, 0]
+    assert [rows[at(m)].throughput_15m for m in (10, 20, 25, 70)] == [4, 4, 0, 4]
+    assert [rows[at(m)].time_pressure for m in (45, 50, 55, 60, 65)] == [0, 0.5, 0.5, 0.5, 0]
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()  # a sliding window copies every event
