@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta
 
+from queuepulse.operators import messages as msg
 from queuepulse.operators.reconcile import missing_events
 from queuepulse.plans import message_jobs, stream_jobs
 from queuepulse.sources import tables
@@ -39,3 +40,16 @@ def test_statuses_agree_with_sets(spark, data_root):
         want = {e: "not_in_log" for e in set(landed) - set(times)} | {e: "rejected" if e in named else "not_received" for e in expected}
         assert {e: s for e, (s, _) in found.items()} == want
         assert all((reason is not None) == (status == "rejected") for status, reason in found.values())
+
+
+def test_landed_messages_are_not_validated_again(spark, data_root, tmp_path, monkeypatch):
+    folder, validate, seen = os.path.join(data_root, "sf0.001"), msg.validate_messages, []
+
+    def counted(messages, queues, with_duplicates=True):
+        if not messages.isStreaming and with_duplicates:
+            seen.append(messages.count())
+        return validate(messages, queues, with_duplicates)
+
+    monkeypatch.setattr(msg, "validate_messages", counted)
+    stream_jobs.reconcile_live_events(spark, folder, f"{tmp_path}/ingest")
+    assert seen == [spark.read.parquet(f"{tmp_path}/ingest/quarantine").count()]
