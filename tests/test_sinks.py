@@ -66,3 +66,17 @@ def test_stream_dedup_keeps_the_first_delivery_received(spark, tmp_path):
         "received_at", F.to_timestamp("received_at")).coalesce(1).write.parquet(f"{tmp_path}/event_messages.parquet")
     kept = stream_jobs.stream_dedup_events(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert sorted((r.msg_id, r.event_id) for r in kept) == [(1, "a"), (3, "b")]
+
+
+def test_all_tasks_write_and_read_a_replayed_day(spark, data_root, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small files would be put together
+    try:
+        stream_jobs.stream_dedup_events(spark, os.path.join(data_root, "sf0.001"), f"{tmp_path}/dedup")
+    finally:
+        spark.conf.set(setting, before)
+    copy = spark.read.parquet(f"{tmp_path}/dedup/source/event_messages.parquet")
+    days = copy.selectExpr("to_date(received_at)").distinct().count()
+    assert len(list((tmp_path / "dedup" / "events").glob("batch_id=*"))) == days
+    assert len(copy.inputFiles()) > days
